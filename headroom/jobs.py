@@ -24,6 +24,7 @@ from headroom.plans import usage as U
 from headroom.plans.chain import ForecastChain
 from headroom.sources.sinks import replace_table, shared_root
 from headroom.sources.tables import Inputs, load_subscriber_plan as _typed_plan
+from headroom.streaming import usage_stream
 
 
 def _in(spark: SparkSession, data_dir: str) -> Inputs:
@@ -320,3 +321,10 @@ def trailing_modem_usage(spark: SparkSession, data_dir: str, from_days: int = 7,
 
 def leading_modem_usage(spark: SparkSession, data_dir: str, from_days: int = 1, to_days: int = 7) -> DataFrame:
     return TM.leading_modem_usage(_in(spark, data_dir).usage, from_days, to_days)
+
+
+# ------------------------------------------------------------ continuous jobs
+
+hourly_usage_stream = usage_stream.hourly_usage_stream
+daily_peak_stream = usage_stream.daily_peak_stream
+usage_quarantine_stream = usage_stream.usage_quarantine_stream

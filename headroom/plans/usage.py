@@ -120,10 +120,12 @@ def busy_hour_profile(usage: DataFrame, as_of=P.DEFAULT_AS_OF) -> DataFrame:
     week = trailing_week_filter(usage.select("cmts_host_name", "state", "event_date_utc", "start_time_utc", "down_bytes"), as_of)
     week = week.where(F.col("start_time_utc").isNotNull())
     per_day = week.groupBy("cmts_host_name", "event_date_utc", F.hour("start_time_utc").alias("hour")).agg(
-        hourly_bytes_to_mbps(F.sum("down_bytes")).alias("down_mbps")
+        F.sum("down_bytes").alias("down_bytes")
     )
+    # The mean is taken on exact integer byte sums, so equal means compare equal.
     per_hour = per_day.groupBy("cmts_host_name", "hour").agg(
-        F.avg("down_mbps").alias("mean_down_mbps"), F.max("down_mbps").alias("peak_down_mbps")
+        (hourly_bytes_to_mbps(F.sum("down_bytes")) / F.count("down_bytes")).alias("mean_down_mbps"),
+        hourly_bytes_to_mbps(F.max("down_bytes")).alias("peak_down_mbps"),
     )
     best = per_hour.groupBy(F.col("cmts_host_name").alias("__h")).agg(F.max("mean_down_mbps").alias("__best"))
     joined = per_hour.join(best, per_hour["cmts_host_name"] == best["__h"], "left")
