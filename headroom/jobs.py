@@ -9,6 +9,8 @@ split) write under ``out_dir``, by default a folder under the session's
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom import params as P
@@ -35,12 +37,18 @@ def _chain(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, rate: str
     return ForecastChain(_in(spark, data_dir), as_of, rate)
 
 
+def _out(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Default output folder of a writing job: one per job and input folder, under the shared root."""
+    tag = hashlib.sha1(str(data_dir).encode()).hexdigest()[:12]
+    return shared_root(spark, "headroom", job, tag)
+
+
 # ------------------------------------------------------------ stage tables
 
 
 def load_subscriber_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the typed subscriber plan table in full and return it ordered by month."""
-    out = out_dir or shared_root(spark, "headroom", "subscriber_plan")
+    out = out_dir or _out(spark, "subscriber_plan", data_dir)
     written = replace_table(_typed_plan(_in(spark, data_dir).plan), out)
     return _typed_plan(written)
 
@@ -159,19 +167,19 @@ def md_fact_sheet(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) ->
 
 def nightly_capacity_run(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Write every stage table of the run and return the upgrade plan."""
-    out = out_dir or shared_root(spark, "headroom", "nightly")
+    out = out_dir or _out(spark, "nightly", data_dir)
     return N.nightly_capacity_run(spark, data_dir, out, as_of)
 
 
 def capacity_history_backfill(spark: SparkSession, data_dir: str, first=None, last=None, out_dir: str | None = None) -> DataFrame:
     """Write the capacity snapshot of every day, one partition per day, and return the range."""
-    out = out_dir or shared_root(spark, "headroom", "capacity_history")
+    out = out_dir or _out(spark, "capacity_history", data_dir)
     return N.capacity_history_backfill(spark, data_dir, out, first, last)
 
 
 def usage_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split usage into clean and quarantined rows and return the rows and modems per reason."""
-    out = out_dir or shared_root(spark, "headroom", "usage_split")
+    out = out_dir or _out(spark, "usage_split", data_dir)
     Q.write_quarantine(_in(spark, data_dir).usage, out)
     return Q.reason_counts(spark.read.parquet(out))
 

@@ -4,14 +4,14 @@
 -- and Mbps, hubless groups dropped after the shares are taken.
 WITH g AS (
     SELECT phub, cmts_host_name, mac_domain,
-           CAST(round(CAST(CAST(SUM(CAST(total_rhsi_only_subs_ium AS DOUBLE)) + SUM(CAST(iptv_subs_per_md AS DOUBLE)) AS VARCHAR) AS DECIMAL(38, 12)), 0) AS DOUBLE) AS total_subs,
+           CAST(round(CAST(CAST(SUM(CAST(total_rhsi_only_subs_ium AS DOUBLE)) + SUM(CAST(iptv_subs_per_md AS DOUBLE)) AS VARCHAR) AS DECIMAL(38, 20)), 0) AS DOUBLE) AS total_subs,
            MAX(iptv_throughput_by_phub) AS rate
     FROM domain_baseline
     GROUP BY phub, cmts_host_name, mac_domain
 ),
 s AS (
     SELECT *,
-           CAST(round(CAST(CAST(total_subs / NULLIF((SELECT SUM(total_subs) FROM g), 0) * 100 AS VARCHAR) AS DECIMAL(38, 12)), 3) AS DOUBLE) AS share
+           CAST(round(CAST(CAST(total_subs / NULLIF((SELECT SUM(total_subs) FROM g), 0) * 100 AS VARCHAR) AS DECIMAL(38, 20)), 3) AS DOUBLE) AS share
     FROM g
 ),
 plan AS (
@@ -27,7 +27,7 @@ pm AS (
 ),
 adds AS (
     SELECT s.phub, s.cmts_host_name, s.mac_domain, pm.month, s.share, s.rate,
-           CAST(round(CAST(CAST(s.share * pm.v / 100 AS VARCHAR) AS DECIMAL(38, 12)), 0) AS DOUBLE) AS add_subs
+           CAST(round(CAST(CAST(s.share * pm.v / 100 AS VARCHAR) AS DECIMAL(38, 20)), 0) AS DOUBLE) AS add_subs
     FROM s CROSS JOIN pm
     WHERE s.phub <> 'N/A'
 )
@@ -35,5 +35,5 @@ SELECT phub, cmts_host_name, mac_domain, CAST(month AS INTEGER) AS month,
        share AS total_subs_per_network,
        add_subs AS add_sub_per_phub,
        rate AS utilization_per_macdomain,
-       CAST(round(CAST(CAST(add_subs * rate AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS add_mbps_approx
+       CAST(round(CAST(CAST(add_subs * rate AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS add_mbps_approx
 FROM adds

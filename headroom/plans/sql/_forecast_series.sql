@@ -10,7 +10,7 @@ r(rid, month, rv, tv) AS (
     UNION ALL
     SELECT r.rid, r.month + 1,
            r.rv * b.regional_rhsi_cmgr,
-           r.tv + CAST(round(CAST(CAST(b.md_perc_of_site * a.add_mbps_approx AS VARCHAR) AS DECIMAL(38, 12)), 3) AS DOUBLE)
+           r.tv + CAST(round(CAST(CAST(b.md_perc_of_site * a.add_mbps_approx AS VARCHAR) AS DECIMAL(38, 20)), 3) AS DOUBLE)
                 + CASE WHEN r.month + 1 >= 5 THEN 1 ELSE 0 END
     FROM r
     JOIN b ON b.rid = r.rid

@@ -12,8 +12,8 @@ tagged AS (
 ),
 host_peaks AS (
     SELECT run_date, cmts_host_name, period,
-           CAST(round(CAST(CAST(MAX(down_bytes) / 1e6 AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS pd,
-           CAST(round(CAST(CAST(MAX(up_bytes) / 1e6 AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS pu
+           CAST(round(CAST(CAST(MAX(down_bytes) / 1e6 AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS pd,
+           CAST(round(CAST(CAST(MAX(up_bytes) / 1e6 AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS pu
     FROM tagged
     GROUP BY 1, 2, 3
 ),
