@@ -3,18 +3,22 @@
 Spark's built-in ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so a group that carries a large share of the rows must
 fit in one task's memory. This operator finds the two values around the
-percentile position by *radix selection* instead:
-
-1. One aggregation gives each group's count, minimum and maximum. The
-   position ``p * (n - 1)`` gives two target ranks (floor and ceiling).
-2. Three histogram passes then narrow each target down: each pass counts the
-   group's values per bucket of the next 22 bits of ``x - min`` among the
-   values that share the bucket chosen so far, and picks the bucket that
-   holds the target rank. After the third pass the bucket is the value.
-
-Every pass is a ``groupBy().count()`` with partial aggregation (a hot group
-is reduced inside each task before it moves) and a window over at most
-2^22 buckets per target. Results equal ``percentile``: linear interpolation
+percentile position by *radix selection* instead, in three passes over the
+values:
+
+1. Count the values of each group per top slice of bits (``x >> 40``). The
+   running count over the slices gives the group's size ``n``, the two
+   target ranks around position ``p * (n - 1)`` and the slice holding each.
+2. Among the values in a chosen slice, count per next slice (``x >> 20``)
+   and pick the sub-slice holding each target rank.
+3. Among the values in the chosen sub-slice, count per value and pick the
+   value at each target rank.
+
+Each pass is a ``groupBy().count()`` with partial aggregation (a hot group is
+reduced inside each task before it moves) plus a running count over at most
+2^23 slices per group; the values of a group never sit in one task. The
+targets (one row per group) meet the values through a join the planner sizes
+at run time. The result equals ``percentile``: linear interpolation
 ``(hi - pos) * lower + (pos - lo) * higher`` between the two ranks.
 """
 
@@ -23,11 +27,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BITS_PER_PASS = 22
-PASSES = 3  # 3 x 22 bits cover any 64-bit value range
+# Bits dropped at each pass: slices of 2^40, then 2^20, then single values.
+SHIFTS = (40, 20, 0)
 
 
-def _null_safe_cond(left: DataFrame, right: DataFrame, pairs):
+def _null_safe(left: DataFrame, right: DataFrame, pairs):
     cond = None
     for lk, rk in pairs:
         c = left[lk].eqNullSafe(right[rk])
@@ -35,70 +39,84 @@ def _null_safe_cond(left: DataFrame, right: DataFrame, pairs):
     return cond
 
 
+def _slice(x, shift: int):
+    return F.call_function("shiftright", x, F.lit(shift)) if shift else x
+
+
 def exact_percentile(df: DataFrame, keys, col: str, p: float, out: str = "percentile") -> DataFrame:
     """Exact percentile of integer ``col`` per group: one row per group with a non-NULL value.
 
-    NULL keys form their own group. Values are assumed to span less than
-    2^63 within a group (true of byte and count columns).
+    NULL keys form their own group.
     """
     if not 0.0 <= p <= 1.0:
         raise ValueError("percentile must lie in [0, 1]")
     keys = list(keys)
     gk = [f"__g{i}" for i in range(len(keys))]
-    vals = df.where(F.col(col).isNotNull()).select(*[F.col(k).alias(g) for k, g in zip(keys, gk)], F.col(col).cast("long").alias("__x"))
+    vals = df.where(F.col(col).isNotNull()).select(
+        *[F.col(k).alias(g) for k, g in zip(keys, gk)], F.col(col).cast("long").alias("__x")
+    )
+    x = F.col("__x")
 
-    stats = vals.groupBy(*gk).agg(F.count(F.lit(1)).alias("__n"), F.min("__x").alias("__mn"), F.max("__x").alias("__mx"))
-    stats = stats.withColumns(
+    # Pass 1: counts per top slice; the running count gives n, the ranks and their slices.
+    hist = vals.groupBy(*gk, _slice(x, SHIFTS[0]).alias("__b")).agg(F.count(F.lit(1)).alias("__c"))
+    w = Window.partitionBy(*gk).orderBy("__b")
+    hist = hist.withColumns(
         {
-            "__bits": F.length(F.bin(F.col("__mx") - F.col("__mn"))),
-            "__pos": F.lit(float(p)) * (F.col("__n") - F.lit(1)).cast("double"),
+            "__cum": F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "__n": F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
         }
-    ).withColumns({"__lo": F.floor("__pos").cast("long"), "__hi": F.ceil("__pos").cast("long")})
-
-    # One target row per group and rank to find: t = 0 for the floor rank, 1 for the ceiling.
-    targets = stats.select(
-        *gk,
-        "__mn",
-        "__bits",
-        F.explode(F.array(F.struct(F.lit(0).alias("t"), F.col("__lo").alias("r")), F.struct(F.lit(1).alias("t"), F.col("__hi").alias("r")))).alias("__tr"),
-    ).select(*gk, "__mn", "__bits", F.col("__tr.t").alias("__t"), F.col("__tr.r").alias("__r"), F.lit(None).cast("long").alias("__prefix"))
-
-    for level in range(PASSES):
-        shift_prev = F.greatest(F.col("__bits") - F.lit(BITS_PER_PASS * level), F.lit(0))
-        shift_cur = F.greatest(F.col("__bits") - F.lit(BITS_PER_PASS * (level + 1)), F.lit(0))
-        active = targets.select(*gk, "__mn", "__prefix", shift_prev.alias("__sp"), shift_cur.alias("__sc")).distinct()
-        active = active.select(*[F.col(g).alias(f"{g}a") for g in gk], "__mn", "__prefix", "__sp", "__sc")
-        joined = vals.join(active, _null_safe_cond(vals, active, [(g, f"{g}a") for g in gk]), "inner")
-        y = F.col("__x") - F.col("__mn")
-        if level > 0:
-            joined = joined.where(F.call_function("shiftright", y, F.col("__sp").cast("int")) == F.col("__prefix"))
-        hist = joined.groupBy(*gk, "__prefix", F.call_function("shiftright", y, F.col("__sc").cast("int")).alias("__bucket")).agg(
-            F.count(F.lit(1)).alias("__cnt")
+    )
+    pos = F.lit(float(p)) * (F.col("__n") - F.lit(1)).cast("double")
+    hist = hist.withColumns({"__pos": pos, "__lo": F.floor(pos).cast("long"), "__hi": F.ceil(pos).cast("long")})
+    targets = _pick(hist, gk, carry=["__pos", "__lo", "__hi"])
+
+    # Passes 2 and 3: counts per finer slice among the values of the chosen slices.
+    for prev, shift in zip(SHIFTS, SHIFTS[1:]):
+        t = targets.select(*[F.col(g).alias(f"{g}t") for g in gk], "__p_lo", "__p_hi")
+        joined = vals.join(t, _null_safe(vals, t, [(g, f"{g}t") for g in gk]), "inner")
+        top = _slice(x, prev)
+        joined = joined.where((top == F.col("__p_lo")) | (top == F.col("__p_hi"))).select(
+            *gk, top.alias("__prefix"), _slice(x, shift).alias("__b")
         )
-        hist = hist.select(*[F.col(g).alias(f"{g}h") for g in gk], F.col("__prefix").alias("__prefixh"), "__bucket", "__cnt")
-        cond = _null_safe_cond(targets, hist, [(g, f"{g}h") for g in gk] + [("__prefix", "__prefixh")])
-        cand = targets.join(hist, cond, "inner")
-        w = Window.partitionBy(*gk, "__t").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cand = cand.withColumn("__cum", F.sum("__cnt").over(w))
-        chosen = cand.where((F.col("__cum") - F.col("__cnt") <= F.col("__r")) & (F.col("__r") < F.col("__cum")))
-        targets = chosen.select(
-            *gk,
-            "__mn",
-            "__bits",
-            "__t",
-            (F.col("__r") - (F.col("__cum") - F.col("__cnt"))).alias("__r"),
-            F.col("__bucket").alias("__prefix"),
+        hist = joined.groupBy(*gk, "__prefix", "__b").agg(F.count(F.lit(1)).alias("__c"))
+        w = Window.partitionBy(*gk, "__prefix").orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        hist = hist.withColumn("__cum", F.sum("__c").over(w))
+        back = targets.select(
+            *[F.col(g).alias(f"{g}t") for g in gk], "__pos", "__lo", "__hi", "__p_lo", "__p_hi", "__r_lo", "__r_hi"
         )
+        hist = hist.join(back, _null_safe(hist, back, [(g, f"{g}t") for g in gk]), "inner").drop(*[f"{g}t" for g in gk])
+        targets = _pick(hist, gk, carry=["__pos", "__lo", "__hi"], prefixed=True)
 
-    values = targets.groupBy(*[F.col(g).alias(f"{g}v") for g in gk]).agg(
-        F.max(F.when(F.col("__t") == 0, F.col("__prefix") + F.col("__mn"))).alias("__lower"),
-        F.max(F.when(F.col("__t") == 1, F.col("__prefix") + F.col("__mn"))).alias("__higher"),
-    )
-    res = stats.join(values, _null_safe_cond(stats, values, [(g, f"{g}v") for g in gk]), "inner").select(
-        *gk, "__pos", "__lo", "__hi", "__lower", "__higher"
+    lower = F.col("__p_lo").cast("double")
+    higher = F.col("__p_hi").cast("double")
+    interp = (F.col("__hi").cast("double") - F.col("__pos")) * lower + (
+        F.col("__pos") - F.col("__lo").cast("double")
+    ) * higher
+    value = F.when((F.col("__hi") == F.col("__lo")) | (F.col("__p_lo") == F.col("__p_hi")), lower).otherwise(interp)
+    return targets.select(*[F.col(g).alias(k) for k, g in zip(keys, gk)], value.alias(out))
+
+
+def _pick(hist: DataFrame, gk, carry, prefixed: bool = False) -> DataFrame:
+    """One row per group: the slice holding each target rank and the rank left within it.
+
+    In the first pass the ranks are ``__lo`` and ``__hi``; later passes look
+    for ``__r_lo`` and ``__r_hi`` inside the slices ``__p_lo`` and ``__p_hi``
+    the previous pass chose.
+    """
+    before = F.col("__cum") - F.col("__c")
+    if prefixed:
+        r_lo, r_hi = F.col("__r_lo"), F.col("__r_hi")
+        in_lo = (F.col("__prefix") == F.col("__p_lo")) & (before <= r_lo) & (r_lo < F.col("__cum"))
+        in_hi = (F.col("__prefix") == F.col("__p_hi")) & (before <= r_hi) & (r_hi < F.col("__cum"))
+    else:
+        r_lo, r_hi = F.col("__lo"), F.col("__hi")
+        in_lo = (before <= r_lo) & (r_lo < F.col("__cum"))
+        in_hi = (before <= r_hi) & (r_hi < F.col("__cum"))
+    chosen = hist.where(in_lo | in_hi)
+    return chosen.groupBy(*gk).agg(
+        *[F.first(c).alias(c) for c in carry],
+        F.max(F.when(in_lo, F.col("__b"))).alias("__p_lo"),
+        F.max(F.when(in_hi, F.col("__b"))).alias("__p_hi"),
+        F.max(F.when(in_lo, r_lo - before)).alias("__r_lo"),
+        F.max(F.when(in_hi, r_hi - before)).alias("__r_hi"),
     )
-    lower = F.col("__lower").cast("double")
-    higher = F.col("__higher").cast("double")
-    interp = (F.col("__hi").cast("double") - F.col("__pos")) * lower + (F.col("__pos") - F.col("__lo").cast("double")) * higher
-    value = F.when((F.col("__hi") == F.col("__lo")) | (F.col("__lower") == F.col("__higher")), lower).otherwise(interp)
-    return res.select(*[F.col(g).alias(k) for k, g in zip(keys, gk)], value.alias(out))
