@@ -80,3 +80,29 @@ def round_half_up(x, scale: int) -> Column:
 def is_known_state(state, states=P.KNOWN_STATES) -> Column:
     """True when the state is one of the states the forecast reads (false for NULL)."""
     return F.coalesce(col_(state).isin(list(states)), F.lit(False))
+
+
+def trigger_thresholds(rate, ceiling: float = P.CONGESTION_THRESHOLD) -> dict:
+    """Growth factor and the utilisations that reach ``ceiling`` in 3 and 6 months (T1, T3/4), and T5."""
+    g = growth_factor(rate)
+    t34 = months_to_reach(g, P.T3_4_MONTHS, ceiling)
+    return {
+        "cmgr": g,
+        "t1": months_to_reach(g, P.T1_MONTHS, ceiling),
+        "t3_4": t34,
+        "t5": t34 + F.lit(P.T5_OFFSET),
+    }
+
+
+def round_measures(df, scales: dict):
+    """Round several columns half up, each to its own number of places."""
+    return df.withColumns({c: F.round(F.col(c), int(s)) for c, s in scales.items()})
+
+
+def date_parts(ts, as_of=None) -> dict:
+    """Hour of day, date and epoch seconds of a timestamp, and whole days before ``as_of``."""
+    t = col_(ts).cast("timestamp")
+    parts = {"hour": F.hour(t), "date": F.to_date(t), "epoch_seconds": F.unix_seconds(t)}
+    if as_of is not None:
+        parts["days_before_run"] = F.datediff(F.lit(P.run_date(as_of)), F.to_date(t))
+    return parts

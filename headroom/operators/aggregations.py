@@ -233,3 +233,8 @@ def reporting_coverage(df: DataFrame, keys, date_col: str, start, end, span: int
 def dates_between(first: _dt.date, last: _dt.date) -> list[_dt.date]:
     """Every date from ``first`` to ``last`` inclusive."""
     return [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+def sort_descending(df: DataFrame, col: str) -> DataFrame:
+    """Total order by ``col``, largest first (a range-partitioned sort)."""
+    return df.orderBy(F.col(col).desc())
