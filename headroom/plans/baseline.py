@@ -202,7 +202,7 @@ def md_fact_sheet(capacity: DataFrame, weekly: DataFrame, tv_p95: DataFrame) ->
         F.lit(True).alias("in_tv"),
     )
     keys = ["cmts_host_name", "mac_domain"]
-    out = cap.join(net, keys, "full_outer").join(tv, keys, "full_outer")
+    out = _outer_join_null_safe(_outer_join_null_safe(cap, net, keys), tv, keys)
     return out.select(
         *keys,
         "capacity_mbps",
@@ -215,3 +215,16 @@ def md_fact_sheet(capacity: DataFrame, weekly: DataFrame, tv_p95: DataFrame) ->
         F.coalesce(F.col("in_tv"), F.lit(False)).alias("in_tv"),
     )
 
+
+
+def _outer_join_null_safe(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Full outer join on ``keys`` where NULL matches NULL, keys coalesced into one column each."""
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    joined = left.join(r, cond, "full_outer")
+    merged = [F.coalesce(left[k], r[f"__r_{k}"]).alias(k) for k in keys]
+    rest = [c for c in joined.columns if c not in keys and not c.startswith("__r_")]
+    return joined.select(*merged, *rest)
