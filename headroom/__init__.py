@@ -7,4 +7,4 @@ month by month and plans where and when each MAC domain needs an upgrade.
 Every job is a composition of native DataFrame operations.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

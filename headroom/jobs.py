@@ -13,6 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headroom import __version__
 from headroom import params as P
 from headroom.plans import baseline as B
 from headroom.plans import capacity as C
@@ -38,8 +39,8 @@ def _chain(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, rate: str
 
 
 def _out(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Default output folder of a writing job: one per job and input folder, under the shared root."""
-    tag = hashlib.sha1(str(data_dir).encode()).hexdigest()[:12]
+    """Default output folder of a writing job: one per job, library version and input folder, under the shared root."""
+    tag = hashlib.sha1(f"{__version__}|{data_dir}".encode()).hexdigest()[:12]
     return shared_root(spark, "headroom", job, tag)
 
 

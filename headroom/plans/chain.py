@@ -35,6 +35,9 @@ STAGES = (
 )
 
 
+# Intermediate stages that are not result tables of their own.
+WORKING = ("forecast_series",)
+
 # Stages materialised when they are built lazily: the MAC-domain baseline is
 # small, and every forecast stage and scalar subquery downstream reads it.
 CHECKPOINTED = ("domain_baseline",)

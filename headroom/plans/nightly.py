@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headroom import __version__
 from headroom import params as P
 from headroom.plans.capacity import capacity_history
-from headroom.plans.chain import STAGES, ForecastChain
+from headroom.plans.chain import STAGES, WORKING, ForecastChain
 from headroom.sources.sinks import marker_matches, read_if_exists, replace_partitions, replace_table, write_marker
 from headroom.sources.tables import Inputs
 
@@ -26,11 +27,12 @@ def nightly_capacity_run(spark: SparkSession, data_dir: str | None, out_root: st
     Tables land in ``<out_root>/<stage>``; returns the upgrade plan read back.
     """
     chain = ForecastChain(Inputs(spark, data_dir), as_of, rate)
-    fingerprint = {"data": data_dir, "as_of": chain.as_of.isoformat(), "rate": rate}
+    fingerprint = {"data": data_dir, "as_of": chain.as_of.isoformat(), "rate": rate, "version": __version__}
     root = out_root.rstrip("/")
     redo = False
     for stage in STAGES:
-        path = f"{root}/{stage}"
+        # The wide series shared by the TV, traffic and upgrade stages is a working table.
+        path = f"{root}/_work/{stage}" if stage in WORKING else f"{root}/{stage}"
         marker = f"{root}/_done/{stage}"
         if not redo and marker_matches(spark, marker, fingerprint):
             table = read_if_exists(spark, path)

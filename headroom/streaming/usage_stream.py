@@ -26,6 +26,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headroom import __version__
 from headroom import params as P
 from headroom.functions.columns import hourly_bytes_to_mbps, md_label, safe_div
 from headroom.operators.aggregations import daily_peak
@@ -175,7 +176,7 @@ _HOURLY_LOG_SCHEMA = (
 
 
 def _streams_for(spark: SparkSession, data_dir: str, out_dir: str | None) -> UsageStreams:
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{__version__}|{data_dir}".encode()).hexdigest()[:12]
     return UsageStreams(out_dir or shared_root(spark, "headroom", "usage_streams", tag))
 
 

@@ -29,7 +29,8 @@ def test_nightly_run_writes_every_stage(spark, small, scratch):
     out = jobs.nightly_capacity_run(spark, small, out_dir=scratch)
     assert rows(out) == rows(jobs.upgrade_forecast(spark, small))
     for stage in chain_module.STAGES:
-        assert spark.read.parquet(f"{scratch}/{stage}").count() >= 0
+        folder = f"{scratch}/_work/{stage}" if stage in chain_module.WORKING else f"{scratch}/{stage}"
+        assert spark.read.parquet(folder).count() >= 0
     assert rows(spark.read.parquet(f"{scratch}/domain_baseline")) == rows(jobs.domain_baseline(spark, small))
 
 
@@ -53,7 +54,8 @@ def test_nightly_run_restarts_after_a_stop(spark, small, scratch, monkeypatch):
     monkeypatch.setattr(nightly, "replace_table", real)
     nightly.nightly_capacity_run(spark, small, twice)
     for stage in chain_module.STAGES:
-        assert rows(spark.read.parquet(f"{once}/{stage}")) == rows(spark.read.parquet(f"{twice}/{stage}")), stage
+        sub = f"_work/{stage}" if stage in chain_module.WORKING else stage
+        assert rows(spark.read.parquet(f"{once}/{sub}")) == rows(spark.read.parquet(f"{twice}/{sub}")), stage
 
 
 def test_backfill_in_pieces_equals_one_pass(spark, small, scratch):
