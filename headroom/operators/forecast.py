@@ -103,9 +103,9 @@ def cumulative_projection(
 
     def step(acc, k):
         added = F.round(s * F.element_at(mbps, F.least(k, F.lit(plan_months))), 3)
-        nxt = F.element_at(acc, -1) + added
-        nxt = F.when(k >= F.lit(extra_from), nxt + F.lit(float(extra_mbps))).otherwise(nxt)
-        return F.concat(acc, F.array(nxt))
+        # (previous + added) + extra, with extra 0.0 before extra_from: adding 0.0 is exact.
+        extra = F.when(k >= F.lit(extra_from), F.lit(float(extra_mbps))).otherwise(F.lit(0.0))
+        return F.concat(acc, F.array(F.element_at(acc, -1) + added + extra))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), _seed(base), step)
 
@@ -127,38 +127,54 @@ def plan_upgrades(traffic, capacity, segments, threshold=P.CONGESTION_THRESHOLD,
     multiplied by ``relief``). The comparison is strict; a NULL utilisation or
     a NULL or zero segment count gives no upgrade. The segment count never
     changes, so an upgrade can repeat. ``threshold`` is a number or a column.
+
+    The fold's accumulator is the array of decisions so far (seeded with
+    month 0); each step computes the month's utilisation once and binds it
+    through a one-element ``transform`` so the decision reads it without
+    evaluating it again.
     """
     _check_horizon(horizon)
-    T = col_(traffic)
     cap = col_(capacity).cast("double")
     n = col_(segments)
     thr = col_(threshold) if isinstance(threshold, (str, Column)) else F.lit(float(threshold))
-    init = F.struct(
-        F.lit(float(initial)).alias("adj"),
-        F.array().cast(f"array<{UPGRADE_STEP}>").alias("steps"),
-    )
-
-    def step(acc, k):
-        adj = acc["adj"]
-        util = F.try_divide(F.element_at(T, k).cast("double"), cap) * adj
-        over = F.coalesce(util > thr, F.lit(False))
-        t1 = over & F.coalesce(n > 1, F.lit(False))
-        t34 = over & F.coalesce(n == 1, F.lit(False))
-        new_adj = (
-            F.when(t1, adj * ((n - F.lit(1)).cast("double") / n.cast("double")))
-            .when(t34, adj * F.lit(float(relief)))
-            .otherwise(adj)
-        )
-        rec = F.struct(
-            k.cast("int").alias("month"),
-            util.alias("util_prev_month"),
-            t1.cast("int").alias("t1"),
-            t34.cast("int").alias("t34"),
-            new_adj.alias("adj"),
+    seed = F.array(
+        F.struct(
+            F.lit(0).alias("month"),
+            F.lit(None).cast("double").alias("util_prev_month"),
+            F.lit(0).alias("t1"),
+            F.lit(0).alias("t34"),
+            F.lit(float(initial)).alias("adj"),
         )
-        return F.struct(new_adj.alias("adj"), F.concat(acc["steps"], F.array(rec)).alias("steps"))
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), init, step, lambda acc: acc["steps"])
+    ).cast(f"array<{UPGRADE_STEP}>")
+
+    def fold(series):
+        def step(acc, k):
+            adj = F.element_at(acc, -1)["adj"]
+            util = F.try_divide(F.element_at(series, k).cast("double"), cap) * adj
+
+            def decide(u):
+                over = F.coalesce(u > thr, F.lit(False))
+                t1 = over & F.coalesce(n > 1, F.lit(False))
+                t34 = over & F.coalesce(n == 1, F.lit(False))
+                new_adj = (
+                    F.when(t1, adj * ((n - F.lit(1)).cast("double") / n.cast("double")))
+                    .when(t34, adj * F.lit(float(relief)))
+                    .otherwise(adj)
+                )
+                return F.struct(
+                    k.cast("int").alias("month"),
+                    u.alias("util_prev_month"),
+                    t1.cast("int").alias("t1"),
+                    t34.cast("int").alias("t34"),
+                    new_adj.alias("adj"),
+                )
+
+            return F.concat(acc, F.transform(F.array(util), decide))
+
+        return F.slice(F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), seed, step), 2, horizon)
+
+    # Bind the traffic series once per row, so an upstream expression is never re-evaluated per month.
+    return F.element_at(F.transform(F.array(col_(traffic)), fold), 1)
 
 
 def to_long(df: DataFrame, keep, series: dict, first_month: int = 0) -> DataFrame:

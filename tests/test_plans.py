@@ -57,3 +57,9 @@ def test_no_python_udfs_or_cross_joins(spark, small, name):
     text = plan(getattr(jobs, name)(spark, small))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in text, f"{name} plans {node}"
+
+
+def test_exact_p95_holds_no_group_buffer(spark, small):
+    # The exact percentile is computed by counting passes, not by a per-group value buffer.
+    text = plan(jobs.tv_throughput_p95(spark, small))
+    assert "percentile(" not in text.lower().replace("percentile_approx", "")
