@@ -68,6 +68,27 @@ def share_of_hub(enriched: DataFrame, hub: str = "phub_raw") -> DataFrame:
     )
 
 
+def hub_rates(enriched: DataFrame, hub: str = "phub_raw") -> DataFrame:
+    """Both hub figures in one aggregation and one join back: TV Mbps per TV subscriber and share of hub subscribers."""
+    tv = F.col("state") == P.TV_STATE
+    net = F.col("state").isin(list(P.INTERNET_STATES))
+    out = attach_group_values(
+        enriched,
+        [hub],
+        {
+            "__tv_mbps": F.sum(F.when(tv, F.col("wk_peak_ds_mbps"))),
+            "__tv_subs": F.sum(F.when(tv, F.col("wk_max_cm"))),
+            "__net_subs": F.sum(F.when(net, F.col("wk_max_cm"))),
+        },
+    )
+    return out.withColumns(
+        {
+            "iptv_throughput_by_phub": safe_div("__tv_mbps", "__tv_subs"),
+            "md_perc_of_site": safe_div("total_rhsi_only_subs_ium", "__net_subs") * F.lit(100.0),
+        }
+    ).drop("__tv_mbps", "__tv_subs", "__net_subs")
+
+
 def previous_period(df: DataFrame, keys, order: str, cols, suffix: str = "_previous") -> DataFrame:
     """The prior row's values within each key, ordered by ``order``; NULL on the first row."""
     w = Window.partitionBy(*([keys] if isinstance(keys, str) else keys)).orderBy(order)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from headroom import params as P
 from headroom.functions.columns import domain_key, growth_factor, months_to_reach
 from headroom.operators.filters import attach_assumptions, capacity_ratios, residual_load
-from headroom.operators.windows import hub_tv_rate, share_of_hub
+from headroom.operators.windows import hub_rates
 
 BASELINE_KEY = ["phub", "cbu", "eng_region", "cmts_name", "cmts_md_if_index", "topo_mac_domain"]
 
@@ -95,7 +95,7 @@ def domain_profile(capacity: DataFrame, weekly: DataFrame, sites: DataFrame, gro
     business units read ``N/A``; the engineering region stays NULL.
     """
     enriched = enrich_domains(capacity, weekly, sites, growth_triggers(growth))
-    enriched = share_of_hub(hub_tv_rate(enriched))
+    enriched = hub_rates(enriched)
     enriched = capacity_ratios(enriched, "total_ds_capacity_mbps", "md_iptv_sub_impact_mbps", "current_md_util_mbps")
     profile = enriched.select(
         domain_key("cmts_host_name", "mac_domain").alias("xref"),

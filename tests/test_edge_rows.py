@@ -120,3 +120,23 @@ def test_growth_edge_cases(spark):
     assert set(out) == {"A", "Z", "N"}  # a hub with only year-earlier rows gives no row
     assert abs(out["A"].down_grow_rate - 0.059463) < 1e-6
     assert out["Z"].down_grow_rate is None and out["N"].down_grow_rate is None
+
+
+def test_share_of_hub_counts_both_internet_states(spark):
+    from headroom.operators.windows import hub_rates, share_of_hub
+
+    # One hub: MD A has 30 and 10 modems in the two internet states, MD B has 60 in one.
+    rows = [
+        ("hub", "A", "Valid", 30, 30, 1.0),
+        ("hub", "A", "1_WAVE3_HSI", 10, 30, 1.0),
+        ("hub", "B", "Valid", 60, 60, 2.0),
+        ("hub", "B", "2_WAVE3_MANAGED", 4, 60, 8.0),
+        (None, "C", "Valid", 5, 5, 1.0),
+    ]
+    df = spark.createDataFrame(
+        rows, "phub_raw string, md string, state string, wk_max_cm long, total_rhsi_only_subs_ium long, wk_peak_ds_mbps double"
+    )
+    got = {(r.md, r.state): r.md_perc_of_site for r in share_of_hub(df).collect()}
+    assert got[("A", "Valid")] == 30.0 and got[("B", "Valid")] == 60.0 and got[("C", "Valid")] == 100.0
+    both = {(r.md, r.state): (r.md_perc_of_site, r.iptv_throughput_by_phub) for r in hub_rates(df).collect()}
+    assert both[("A", "Valid")] == (30.0, 2.0) and both[("C", "Valid")] == (100.0, None)
