@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headroom import __version__
 from headroom import params as P
@@ -181,8 +182,8 @@ def capacity_history_backfill(spark: SparkSession, data_dir: str, first=None, la
 def usage_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split usage into clean and quarantined rows and return the rows and modems per reason."""
     out = out_dir or _out(spark, "usage_split", data_dir)
-    Q.write_quarantine(_in(spark, data_dir).usage, out)
-    return Q.reason_counts(spark.read.parquet(out))
+    clean, quarantined = Q.write_quarantine(_in(spark, data_dir).usage, out)
+    return Q.reason_counts(clean.withColumn("reason", F.lit(Q.OK)).unionByName(quarantined))
 
 
 # ------------------------------------------------------------ capacity reports

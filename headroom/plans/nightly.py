@@ -1,15 +1,18 @@
 """Batch jobs that write stage tables: the nightly forecast run and the capacity backfill.
 
-Both are restartable. The nightly run writes each stage table in full, in
-dependency order, and records a completion marker for the run after each
-write; a restarted run skips stages already finished for the same run and
-rewrites everything from the first unfinished stage on, so a stop at any
-point ends in the same tables as one uninterrupted run. Each later stage
-reads the table written before it, which cuts lineage between stages.
+Both are restartable and never delete anything (see ``headroom.sources.sinks``).
+The nightly run writes each stage table as a new published version, in
+dependency order, and appends a completion record per stage; a restarted
+run reuses the stages already finished for the same run and rewrites
+everything from the first unfinished stage on, so a stop at any point ends
+in the same tables as one uninterrupted run. Each later stage reads the
+table written before it, which cuts lineage between stages.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,50 +20,69 @@ from headroom import __version__
 from headroom import params as P
 from headroom.plans.capacity import capacity_history
 from headroom.plans.chain import STAGES, WORKING, ForecastChain
-from headroom.sources.sinks import marker_matches, read_if_exists, replace_partitions, replace_table, write_marker
+from headroom.sources.sinks import append_record, published, read_records, write_version
 from headroom.sources.tables import Inputs
 
 
+def stage_path(out_root: str, stage: str) -> str:
+    """Table folder of a stage; the wide series shared by later stages is a working table."""
+    root = out_root.rstrip("/")
+    return f"{root}/_work/{stage}" if stage in WORKING else f"{root}/{stage}"
+
+
 def nightly_capacity_run(spark: SparkSession, data_dir: str | None, out_root: str, as_of=P.DEFAULT_AS_OF, rate: str = "hub") -> DataFrame:
     """Run the whole chain from the raw inputs to the upgrade plan, writing every stage table.
 
-    Tables land in ``<out_root>/<stage>``; returns the upgrade plan read back.
+    Tables land in ``<out_root>/<stage>`` (read the current version with
+    ``headroom.sources.sinks.read_table``); returns the upgrade plan.
     """
     chain = ForecastChain(Inputs(spark, data_dir), as_of, rate)
-    fingerprint = {"data": data_dir, "as_of": chain.as_of.isoformat(), "rate": rate, "version": __version__}
-    root = out_root.rstrip("/")
+    run = json.dumps({"data": data_dir, "as_of": chain.as_of.isoformat(), "rate": rate, "version": __version__}, sort_keys=True)
+    done_log = f"{out_root.rstrip('/')}/_done"
+    done: dict[str, str] = {}
+    records = read_records(spark, done_log)
+    if records is not None:
+        # A handful of small records per run: which stage finished, in which folder.
+        for r in records.where(F.col("run") == run).orderBy("token").select("stage", "folder").collect():
+            done[r.stage] = r.folder
     redo = False
     for stage in STAGES:
-        # The wide series shared by the TV, traffic and upgrade stages is a working table.
-        path = f"{root}/_work/{stage}" if stage in WORKING else f"{root}/{stage}"
-        marker = f"{root}/_done/{stage}"
-        if not redo and marker_matches(spark, marker, fingerprint):
-            table = read_if_exists(spark, path)
-            if table is not None:
-                chain.set(stage, table)
-                continue
+        if not redo and stage in done:
+            chain.set(stage, spark.read.parquet(done[stage]))
+            continue
         redo = True
-        chain.set(stage, replace_table(chain[stage], path))
-        write_marker(spark, marker, fingerprint)
+        folder = write_version(chain[stage], stage_path(out_root, stage), stage=stage, run=run)
+        chain.set(stage, spark.read.parquet(folder))
+        append_record(spark, done_log, {"run": run, "stage": stage, "folder": folder, "token": folder.rsplit("=", 1)[1]})
     return chain["upgrade_forecast"]
 
 
+def _published_rows(spark: SparkSession, out_path: str) -> DataFrame | None:
+    """Rows of every published version of the backfill, the newest version of each day only."""
+    log = published(spark, out_path)
+    if log is None:
+        return None
+    rows = spark.read.parquet(out_path).join(log.select(F.col("token").alias("version")), "version", "left_semi")
+    newest = rows.groupBy("snapshot_date").agg(F.max("version").alias("version"))
+    return rows.join(newest, ["snapshot_date", "version"], "left_semi")
+
+
 def capacity_history_backfill(spark: SparkSession, data_dir: str | None, out_path: str, first=None, last=None, redo: bool = False) -> DataFrame:
     """Write the capacity snapshot of every day in ``[first, last]``, one partition per snapshot date.
 
-    Only days without a partition are computed unless ``redo`` is set; the
-    write overwrites just the partitions it produces, so rewriting a day
-    replaces it and other days stay. Returns the days of the range read back.
+    Only days not yet written are computed unless ``redo`` is set; a day
+    written again replaces its earlier rows (the newest version of each day
+    is read). Returns the days of the range.
     """
     inputs = Inputs(spark, data_dir)
     channel_util, topology = inputs.channel_util, inputs.topology
-    existing = None if redo else read_if_exists(spark, out_path)
+    existing = None if redo else _published_rows(spark, out_path)
     if existing is not None:
         done = existing.select(F.col("snapshot_date").alias("date_key")).distinct()
         channel_util = channel_util.join(done, "date_key", "left_anti")
     todo = capacity_history(channel_util, topology, first, last)
-    replace_partitions(todo, out_path, "snapshot_date")
-    out = spark.read.parquet(out_path)
+    write_version(todo, out_path, partition_by="snapshot_date", first=first, last=last)
+    out = _published_rows(spark, out_path)
     if first is not None:
         out = out.where(F.col("snapshot_date") >= F.lit(P.as_date(first)))
     if last is not None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from headroom import params as P
 from headroom.functions.columns import host_region, is_known_state, md_label
+from headroom.sources.sinks import write_version
 
 USAGE_COLUMNS = ["cmts_host_name", "cmts_md_if_index", "cm_mac_addr", "state", "event_date_utc", "start_time_utc", "down_bytes", "up_bytes"]
 
@@ -53,24 +54,26 @@ def usage_quarantine(usage: DataFrame, states=P.KNOWN_STATES) -> DataFrame:
 def write_quarantine(usage: DataFrame, path: str, states=P.KNOWN_STATES) -> tuple[DataFrame, DataFrame]:
     """Split usage into clean rows and quarantined rows with their reason, in one pass.
 
-    The classified rows are written once, partitioned by ``reason``: the
-    ``reason=ok`` partition is the clean table (its files hold exactly the
-    original columns) and every other partition is the quarantine. The
-    write replaces the folder in full, so a rerun after a stop leaves each
-    input row there exactly once. Returns (clean rows, quarantined rows).
+    The classified rows are written once, partitioned by ``reason``, as a new
+    published version of the table at ``path``: the ``reason=ok`` partition
+    is the clean table (its files hold exactly the original columns) and
+    every other partition is the quarantine. A rerun after a stop publishes a
+    fresh version, so each input row is in the current version exactly once.
+    Returns (clean rows, quarantined rows).
     """
-    classify_usage(usage, states).write.mode("overwrite").partitionBy("reason").parquet(path)
-    return read_clean(usage.sparkSession, path), read_quarantined(usage.sparkSession, path)
+    folder = write_version(classify_usage(usage, states), path, partition_by="reason")
+    spark = usage.sparkSession
+    return read_clean(spark, folder), read_quarantined(spark, folder)
 
 
-def read_clean(spark, path: str) -> DataFrame:
-    """The clean usage rows of a quarantine split, with the original columns."""
-    return spark.read.parquet(path).where(F.col("reason") == OK).select(*USAGE_COLUMNS)
+def read_clean(spark, folder: str) -> DataFrame:
+    """The clean usage rows of a quarantine split version, with the original columns."""
+    return spark.read.parquet(folder).where(F.col("reason") == OK).select(*USAGE_COLUMNS)
 
 
-def read_quarantined(spark, path: str) -> DataFrame:
-    """The quarantined usage rows of a split, with their reason."""
-    return spark.read.parquet(path).where(F.col("reason") != OK)
+def read_quarantined(spark, folder: str) -> DataFrame:
+    """The quarantined usage rows of a split version, with their reason."""
+    return spark.read.parquet(folder).where(F.col("reason") != OK)
 
 
 def usage_exact_duplicates(usage: DataFrame) -> DataFrame:

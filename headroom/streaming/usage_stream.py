@@ -8,15 +8,16 @@ arriving late).
   state, date, hour). Its state (byte sums, row count and the set of MACs
   seen, which is bounded by the modems of one interface) lives in the
   query's checkpoint. In update mode each micro-batch emits the groups it
-  changed; ``foreachBatch`` writes them to a change log partitioned by date
-  and batch id, overwriting exactly that batch's partitions, so a replayed
-  batch after a restart rewrites the same rows instead of adding them.
-  The current table is the latest version of each group.
+  changed; ``foreachBatch`` appends them to a change log partitioned by date,
+  batch id and attempt. A batch replayed after a restart is appended again
+  under a new attempt with the same content, and readers take the newest
+  version of each group, so nothing is counted twice and nothing is deleted.
 * Daily peaks are recomputed in the same sink for the days a batch touched,
   from the current hourly table (the date partitions of the log are pruned
   to those days), so a late row that raises an hour raises its day.
-* Validation writes each batch's clean rows and quarantined rows (with
-  their reason) under its batch id; counts per reason are read from them.
+* Validation appends each batch's rows with their reason under its batch id
+  and attempt; readers keep the newest attempt of each batch, so every input
+  row counts once; counts per reason are read from them.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from headroom import params as P
 from headroom.functions.columns import hourly_bytes_to_mbps, md_label, safe_div
 from headroom.operators.aggregations import daily_peak
 from headroom.plans.quality import USAGE_COLUMNS, classify_usage, reason_counts
-from headroom.sources.sinks import read_if_exists, replace_partitions, shared_root
+from headroom.sources.sinks import append_rows, new_token, read_if_exists, shared_root
 from headroom.sources.tables import SCHEMAS, USAGE
 
 HOURLY_KEYS = ["cmts_host_name", "cmts_md_if_index", "state", "event_date_utc", "hour"]
@@ -60,12 +61,19 @@ def hourly_state(stream: DataFrame, states=P.KNOWN_STATES) -> DataFrame:
 
 
 def latest(log: DataFrame, keys) -> DataFrame:
-    """The newest version (highest batch id) of every key of a change log; NULL keys are keys too."""
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    """The newest version (highest batch id, then attempt) of every key of a change log; NULL keys are keys too."""
+    values = [c for c in log.columns if c not in keys and c not in ("batch_id", "attempt")]
+    order = F.struct(F.col("batch_id"), F.col("attempt"))
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("v"))
     return newest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
 
 
+def newest_attempts(log: DataFrame) -> DataFrame:
+    """Rows of the newest attempt of each batch of an appended log."""
+    newest = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return log.join(newest, ["batch_id", "attempt"], "left_semi")
+
+
 def hourly_view(state: DataFrame) -> DataFrame:
     """Hourly measures in Mbps from the stored byte sums."""
     return state.select(
@@ -101,8 +109,9 @@ class UsageStreams:
         spark = changed.sparkSession
         changed.persist()
         try:
-            stamped = changed.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-            replace_partitions(stamped, self.hourly_log, ["event_date_utc", "batch_id"])
+            attempt = new_token()
+            stamped = changed.withColumns({"batch_id": F.lit(int(batch_id)).cast("long"), "attempt": F.lit(attempt)})
+            append_rows(stamped, self.hourly_log, ["event_date_utc", "batch_id", "attempt"])
             touched = changed.select(
                 "cmts_host_name", md_label("cmts_md_if_index").alias("md"), "state", "event_date_utc"
             ).distinct()
@@ -112,15 +121,15 @@ class UsageStreams:
             current = hourly_view(latest(log, HOURLY_KEYS)).withColumn("md", md_label("cmts_md_if_index"))
             cond = [current[k].eqNullSafe(touched[k]) for k in DAILY_KEYS]
             affected = current.join(touched, cond, "left_semi")
-            peaks = daily_peak(affected).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-            replace_partitions(peaks, self.daily_log, ["event_date_utc", "batch_id"])
+            peaks = daily_peak(affected).withColumns({"batch_id": F.lit(int(batch_id)).cast("long"), "attempt": F.lit(attempt)})
+            append_rows(peaks, self.daily_log, ["event_date_utc", "batch_id", "attempt"])
         finally:
             changed.unpersist()
 
     def write_split_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write a batch's rows, each with its reason, under the batch id (clean rows have ``ok``)."""
-        stamped = classify_usage(batch).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        replace_partitions(stamped, self.split, ["reason", "batch_id"])
+        stamped = classify_usage(batch).withColumns({"batch_id": F.lit(int(batch_id)).cast("long"), "attempt": F.lit(new_token())})
+        append_rows(stamped, self.split, ["reason", "batch_id", "attempt"])
 
     # -- runs --------------------------------------------------------------
 
@@ -160,18 +169,20 @@ class UsageStreams:
         split = read_if_exists(spark, self.split)
         if split is None:
             return reason_counts(classify_usage(spark.createDataFrame([], SCHEMAS[USAGE])))
-        return reason_counts(split)
+        return reason_counts(newest_attempts(split))
 
     def clean_rows(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.split).where(F.col("reason") == "ok").select(*USAGE_COLUMNS)
+        rows = newest_attempts(spark.read.parquet(self.split))
+        return rows.where(F.col("reason") == "ok").select(*USAGE_COLUMNS)
 
     def quarantined_rows(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.split).where(F.col("reason") != "ok").drop("batch_id")
+        rows = newest_attempts(spark.read.parquet(self.split))
+        return rows.where(F.col("reason") != "ok").drop("batch_id", "attempt")
 
 
 _HOURLY_LOG_SCHEMA = (
     "cmts_host_name string, cmts_md_if_index bigint, state string, event_date_utc date, hour int, "
-    "up_bytes bigint, down_bytes bigint, modems bigint, usage_rows bigint, batch_id long"
+    "up_bytes bigint, down_bytes bigint, modems bigint, usage_rows bigint, batch_id long, attempt string"
 )
 
 

@@ -9,6 +9,7 @@ from headroom.plans import chain as chain_module
 from headroom.plans import nightly
 from headroom.plans.quality import USAGE_COLUMNS
 from headroom.sources import sinks
+from headroom.sources.sinks import current_folder, read_table
 from headroom.sources.tables import Inputs
 
 
@@ -29,9 +30,12 @@ def test_nightly_run_writes_every_stage(spark, small, scratch):
     out = jobs.nightly_capacity_run(spark, small, out_dir=scratch)
     assert rows(out) == rows(jobs.upgrade_forecast(spark, small))
     for stage in chain_module.STAGES:
-        folder = f"{scratch}/_work/{stage}" if stage in chain_module.WORKING else f"{scratch}/{stage}"
-        assert spark.read.parquet(folder).count() >= 0
-    assert rows(spark.read.parquet(f"{scratch}/domain_baseline")) == rows(jobs.domain_baseline(spark, small))
+        assert read_table(spark, nightly.stage_path(scratch, stage)) is not None, stage
+    assert rows(read_table(spark, f"{scratch}/domain_baseline")) == rows(jobs.domain_baseline(spark, small))
+    # A second run finds every stage finished and publishes nothing new.
+    before = sinks.published(spark, f"{scratch}/upgrade_forecast").count()
+    jobs.nightly_capacity_run(spark, small, out_dir=scratch)
+    assert sinks.published(spark, f"{scratch}/upgrade_forecast").count() == before
 
 
 def test_nightly_run_restarts_after_a_stop(spark, small, scratch, monkeypatch):
@@ -39,7 +43,7 @@ def test_nightly_run_restarts_after_a_stop(spark, small, scratch, monkeypatch):
     twice = f"{scratch}/twice"
     nightly.nightly_capacity_run(spark, small, once)
 
-    real = sinks.replace_table
+    real = sinks.write_version
     calls = {"n": 0}
 
     def stop_after_five(df, path, *a, **k):
@@ -48,14 +52,17 @@ def test_nightly_run_restarts_after_a_stop(spark, small, scratch, monkeypatch):
             raise RuntimeError("stopped")
         return real(df, path, *a, **k)
 
-    monkeypatch.setattr(nightly, "replace_table", stop_after_five)
+    monkeypatch.setattr(nightly, "write_version", stop_after_five)
     with pytest.raises(RuntimeError):
         nightly.nightly_capacity_run(spark, small, twice)
-    monkeypatch.setattr(nightly, "replace_table", real)
+    monkeypatch.setattr(nightly, "write_version", real)
     nightly.nightly_capacity_run(spark, small, twice)
     for stage in chain_module.STAGES:
-        sub = f"_work/{stage}" if stage in chain_module.WORKING else stage
-        assert rows(spark.read.parquet(f"{once}/{sub}")) == rows(spark.read.parquet(f"{twice}/{sub}")), stage
+        a = read_table(spark, nightly.stage_path(once, stage))
+        b = read_table(spark, nightly.stage_path(twice, stage))
+        assert rows(a) == rows(b), stage
+    # The stopped run's finished stages were reused, not written again.
+    assert sinks.published(spark, f"{twice}/capacity_snapshot").count() == 1
 
 
 def test_backfill_in_pieces_equals_one_pass(spark, small, scratch):
@@ -71,13 +78,17 @@ def test_backfill_in_pieces_equals_one_pass(spark, small, scratch):
 
 def test_quarantine_split_keeps_every_row_once(spark, small, scratch):
     counts = jobs.usage_quarantine(spark, small, out_dir=scratch)
-    split = spark.read.parquet(scratch)
+    folder = current_folder(spark, scratch)
+    split = spark.read.parquet(folder)
     usage = Inputs(spark, small).usage
     assert split.count() == usage.count()
-    clean = spark.read.parquet(f"{scratch}/reason=ok")
+    clean = spark.read.parquet(f"{folder}/reason=ok")
     assert clean.columns == USAGE_COLUMNS
     assert dict((r.reason, r.usage_rows) for r in counts.collect())["ok"] == clean.count()
     assert rows(split.select(*USAGE_COLUMNS)) == rows(usage.select(*USAGE_COLUMNS))
+    # A second run publishes a new split; the current one still holds every row once.
+    jobs.usage_quarantine(spark, small, out_dir=scratch)
+    assert spark.read.parquet(current_folder(spark, scratch)).count() == usage.count()
 
 
 def test_subscriber_plan_table_replaced(spark, small, scratch):
