@@ -3,8 +3,9 @@
 Adaptive execution re-plans joins from measured sizes (broadcasting a side
 only when it is small, splitting skewed partitions) and coalesces small
 shuffle partitions; the session time zone is UTC because every timestamp in
-the feeds is UTC. On a cluster, pass the master and sizing through
-``spark-submit``; this helper only fills what is unset.
+the feeds is UTC; streaming state lives in RocksDB. On a cluster, pass the
+master and sizing through ``spark-submit``; settings given in ``conf`` win
+over these defaults.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Streaming state kept off-heap in RocksDB, so large state does not load the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
