@@ -8,7 +8,7 @@ to those columns and pushes date predicates into the Parquet reader.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,13 +61,23 @@ def scan_distinct(spark: SparkSession, root: str | None, name: str, cols) -> Dat
 
 @dataclass(frozen=True)
 class Inputs:
-    """The five inputs of one forecast run, read lazily from a folder."""
+    """The five inputs of one forecast run, read lazily from a folder.
+
+    Each table is opened once per ``Inputs`` (the reader, not the data), so a
+    job that uses a table in several branches lists its files once.
+    """
 
     spark: SparkSession
     root: str | None
+    _opened: dict = field(default_factory=dict, compare=False, repr=False)
 
     def table(self, name: str, cols=None) -> DataFrame:
-        return scan_table(self.spark, self.root, name, cols)
+        if name not in self._opened:
+            self._opened[name] = scan_table(self.spark, self.root, name)
+        df = self._opened[name]
+        if cols is None or cols in ("ALL", "*"):
+            return df
+        return df.select(*([cols] if isinstance(cols, str) else cols))
 
     @property
     def usage(self) -> DataFrame:
