@@ -4,8 +4,9 @@
     python -m headroom nightly_capacity_run --data /data/inputs --out /warehouse/nightly --as-of 2026-03-15T06:00:00
 
 Jobs that write their own tables (the nightly run, the backfill, the
-quarantine split) write under ``--out``; every other job's result is written
-to ``--out`` in full.
+quarantine split) write under ``--out``; every other job's result becomes a
+new published version of the table at ``--out`` (read the current one with
+``headroom.sources.sinks.read_table``). Nothing at ``--out`` is deleted.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import inspect
 
 from headroom import jobs
 from headroom.session import get_session
+from headroom.sources.sinks import write_version
 
 WRITES_ITSELF = {"nightly_capacity_run", "capacity_history_backfill", "usage_quarantine", "load_subscriber_plan"}
 
@@ -46,7 +48,7 @@ def main(argv=None) -> None:
         kwargs["out_dir"] = args.out
         fn(spark, args.data, **kwargs).count()
     else:
-        fn(spark, args.data, **kwargs).write.mode("overwrite").parquet(args.out)
+        write_version(fn(spark, args.data, **kwargs), args.out, job=args.job)
 
 
 if __name__ == "__main__":

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 
 from headroom.__main__ import available, main
+from headroom.sources.sinks import current_folder, published, read_table
 
 
 def test_lists_every_job():
@@ -12,4 +13,7 @@ def test_lists_every_job():
 
 def test_runs_a_job(spark, data_root, scratch):
     main(["capacity_snapshot", "--data", f"{data_root}/sf0.001", "--out", f"{scratch}/snap"])
-    assert pq.read_table(f"{scratch}/snap").num_rows == spark.read.parquet(f"{scratch}/snap").count() > 0
+    main(["capacity_snapshot", "--data", f"{data_root}/sf0.001", "--out", f"{scratch}/snap"])
+    folder = current_folder(spark, f"{scratch}/snap")
+    assert pq.read_table(folder).num_rows == read_table(spark, f"{scratch}/snap").count() > 0
+    assert published(spark, f"{scratch}/snap").count() == 2
