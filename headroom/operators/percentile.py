@@ -71,20 +71,19 @@ def exact_percentile(df: DataFrame, keys, col: str, p: float, out: str = "percen
     targets = _pick(hist, gk, carry=["__pos", "__lo", "__hi"])
 
     # Passes 2 and 3: counts per finer slice among the values of the chosen slices.
+    # The target columns depend on the group only, so they ride along as grouping
+    # keys of each pass instead of being joined back: the plan stays linear.
+    target_cols = ["__pos", "__lo", "__hi", "__p_lo", "__p_hi", "__r_lo", "__r_hi"]
     for prev, shift in zip(SHIFTS, SHIFTS[1:]):
-        t = targets.select(*[F.col(g).alias(f"{g}t") for g in gk], "__p_lo", "__p_hi")
+        t = targets.select(*[F.col(g).alias(f"{g}t") for g in gk], *target_cols)
         joined = vals.join(t, _null_safe(vals, t, [(g, f"{g}t") for g in gk]), "inner")
         top = _slice(x, prev)
         joined = joined.where((top == F.col("__p_lo")) | (top == F.col("__p_hi"))).select(
-            *gk, top.alias("__prefix"), _slice(x, shift).alias("__b")
+            *gk, *target_cols, top.alias("__prefix"), _slice(x, shift).alias("__b")
         )
-        hist = joined.groupBy(*gk, "__prefix", "__b").agg(F.count(F.lit(1)).alias("__c"))
+        hist = joined.groupBy(*gk, *target_cols, "__prefix", "__b").agg(F.count(F.lit(1)).alias("__c"))
         w = Window.partitionBy(*gk, "__prefix").orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         hist = hist.withColumn("__cum", F.sum("__c").over(w))
-        back = targets.select(
-            *[F.col(g).alias(f"{g}t") for g in gk], "__pos", "__lo", "__hi", "__p_lo", "__p_hi", "__r_lo", "__r_hi"
-        )
-        hist = hist.join(back, _null_safe(hist, back, [(g, f"{g}t") for g in gk]), "inner").drop(*[f"{g}t" for g in gk])
         targets = _pick(hist, gk, carry=["__pos", "__lo", "__hi"], prefixed=True)
 
     lower = F.col("__p_lo").cast("double")
