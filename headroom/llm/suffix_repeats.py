@@ -30,6 +30,7 @@ from headroom.llm.tables import checkpointed, read
 
 FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 CHUNK = 1 << 22  # bytes of a text handled at once
+ROWS = 200_000  # rows that a task passes on at once
 STRETCH = "bucket long, content long, doc_id long, start int, windows int"
 
 
@@ -61,7 +62,7 @@ def stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray
     """Bucket, content hash, start and number of windows of every stretch of a text."""
     for offset in range(0, len(text) - length + 1, CHUNK):
         part = np.frombuffer(text, np.uint8, min(CHUNK + length - 1, len(text) - offset), offset)
-        sample, hashes = length // 4, Hashes(part)
+        sample, hashes = length // 2, Hashes(part)
         start = np.arange(len(part) - sample + 1)
         value = hashes.of(start, start + sample)
         # The leftmost smallest hash of each window: the place fills the low bits, so that it breaks ties.
@@ -78,16 +79,24 @@ def stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray
         yield value[at[first]].view(np.int64), content.view(np.int64), first + offset, count
 
 
+def _frames(parts: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Data frames of about ``ROWS`` rows from small parts, each a tuple of arrays and single values."""
+    held, rows = [], 0
+    for part in parts:
+        held.append(np.broadcast_arrays(*part))
+        rows += len(held[-1][0])
+        if rows >= ROWS:
+            yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*held)))))
+            held, rows = [], 0
+    if held:
+        yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*held)))))
+
+
 def _stretches_of(docs: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [
-                pd.DataFrame({"bucket": b, "content": c, "doc_id": doc, "start": s, "windows": n})
-                for doc, text in zip(batch["row"], batch["text"])
-                for b, c, s, n in stretches(text, length)
-            ]
-            if rows:
-                yield pd.concat(rows)
+        texts = (row for batch in batches for row in zip(batch["row"], batch["text"]))
+        parts = ((b, c, doc, s, n) for doc, text in texts for b, c, s, n in stretches(text, length))
+        return _frames(parts, ["bucket", "content", "doc_id", "start", "windows"])
 
     return docs.mapInPandas(cut, STRETCH)
 
@@ -95,18 +104,17 @@ def _stretches_of(docs: DataFrame, length: int) -> DataFrame:
 def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     """``content`` and ``places``: the windows of contested stretches that occur in another stretch."""
 
+    def windows(text: bytes, wanted: dict) -> tuple:
+        place = np.arange(wanted["windows"])
+        part = Hashes(np.frombuffer(text, np.uint8, wanted["windows"] + length - 1, wanted["start"]))
+        return wanted["content"], place, part.of(place, place + length).view(np.int64)
+
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for text, wanted in zip(batch["text"], batch["wanted"]):
-                if wanted is None:
-                    continue
-                for w in wanted:
-                    part = np.frombuffer(text, np.uint8, w["windows"] + length - 1, w["start"])
-                    place = np.arange(w["windows"])
-                    yield pd.DataFrame({"content": w["content"], "place": place, "hash": Hashes(part).of(place, place + length).view(np.int64)})
-
-    windows = texts.mapInPandas(hashes, "content long, place int, hash long")
-    shared = windows.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("hash"))).where("times > 1")
+        rows = (row for batch in batches for row in zip(batch["text"], batch["wanted"]) if row[1] is not None)
+        return _frames((windows(text, w) for text, wanted in rows for w in wanted), ["content", "place", "hash"])
+
+    found = texts.mapInPandas(hashes, "content long, place int, hash long")
+    shared = found.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("hash"))).where("times > 1")
     return shared.groupBy("content").agg(F.collect_list("place").alias("places"))
 
 
@@ -128,7 +136,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     contested = kinds.where("kinds > 1").select(F.col("at.doc_id").alias("_row"), F.struct("content", "at.start", "at.windows").alias("w"))
     wanted = contested.groupBy("_row").agg(F.collect_list("w").alias("wanted"))
     texts = rows.join(wanted, rows["row"] == wanted["_row"], "left").select("text", "wanted")
-    repeated = checkpointed(_repeated_windows(texts, length))
+    repeated = _repeated_windows(texts, length)
     marks = kinds.join(repeated, "content", "left").where("copies > 1 or places is not null")
     marks = marks.select("content", F.when(F.col("copies") == 1, F.col("places")).alias("places"))
 
