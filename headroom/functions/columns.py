@@ -99,10 +99,19 @@ def round_measures(df, scales: dict):
     return df.withColumns({c: F.round(F.col(c), int(s)) for c, s in scales.items()})
 
 
+def utc_hour(ts) -> Column:
+    """UTC hour of day of a timestamp, whatever the session's time zone."""
+    return F.floor(F.pmod(F.unix_seconds(col_(ts).cast("timestamp")), F.lit(86400)) / 3600).cast("int")
+
+
+def utc_date(ts) -> Column:
+    """UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_(ts).cast("timestamp")) / 86400).cast("int"))
+
+
 def date_parts(ts, as_of=None) -> dict:
-    """Hour of day, date and epoch seconds of a timestamp, and whole days before ``as_of``."""
-    t = col_(ts).cast("timestamp")
-    parts = {"hour": F.hour(t), "date": F.to_date(t), "epoch_seconds": F.unix_seconds(t)}
+    """UTC hour of day, UTC date and epoch seconds of a timestamp, and whole days before ``as_of``."""
+    parts = {"hour": utc_hour(ts), "date": utc_date(ts), "epoch_seconds": F.unix_seconds(col_(ts).cast("timestamp"))}
     if as_of is not None:
-        parts["days_before_run"] = F.datediff(F.lit(P.run_date(as_of)), F.to_date(t))
+        parts["days_before_run"] = F.datediff(F.lit(P.run_date(as_of)), utc_date(ts))
     return parts

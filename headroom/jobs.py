@@ -1,10 +1,11 @@
 """Runnable jobs: each takes a Spark session and the folder holding the input tables.
 
 Every job reads the five raw inputs from ``data_dir`` (``<data_dir>/<table>.parquet``)
-and returns a lazy DataFrame; the caller decides where it goes. Jobs whose
-purpose is to write tables (the nightly run, the backfill, the quarantine
-split) write under ``out_dir``, by default a folder under the session's
-``spark.checkpoint.dir``, the shared location every executor can reach.
+and returns a DataFrame. The stages of the forecast chain, the nightly run,
+the backfill and the quarantine split also replace their tables under
+``out_dir``, by default a folder under the session's ``spark.checkpoint.dir``,
+the shared location every executor can reach. Reports return lazy results;
+those on the forecast first write the small baseline that they share.
 """
 
 from __future__ import annotations
@@ -45,6 +46,11 @@ def _out(spark: SparkSession, job: str, data_dir: str) -> str:
     return shared_root(spark, "headroom", job, tag)
 
 
+def _replace_stage(spark: SparkSession, data_dir: str, as_of, stage: str, out_dir: str | None) -> DataFrame:
+    """Replace a stage's table in full and return what was written."""
+    return replace_table(_chain(spark, data_dir, as_of).build(stage), out_dir or _out(spark, stage, data_dir))
+
+
 # ------------------------------------------------------------ stage tables
 
 
@@ -55,20 +61,20 @@ def load_subscriber_plan(spark: SparkSession, data_dir: str, out_dir: str | None
     return _typed_plan(written)
 
 
-def capacity_snapshot(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
-    return _chain(spark, data_dir, as_of)["capacity_snapshot"]
+def capacity_snapshot(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    return _replace_stage(spark, data_dir, as_of, "capacity_snapshot", out_dir)
 
 
-def weekly_usage_peaks(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
-    return _chain(spark, data_dir, as_of)["weekly_usage_peaks"]
+def weekly_usage_peaks(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    return _replace_stage(spark, data_dir, as_of, "weekly_usage_peaks", out_dir)
 
 
-def tv_throughput_p95(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
-    return _chain(spark, data_dir, as_of)["tv_throughput_p95"]
+def tv_throughput_p95(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    return _replace_stage(spark, data_dir, as_of, "tv_throughput_p95", out_dir)
 
 
-def hub_growth_rates(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
-    return _chain(spark, data_dir, as_of)["hub_growth_rates"]
+def hub_growth_rates(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    return _replace_stage(spark, data_dir, as_of, "hub_growth_rates", out_dir)
 
 
 def regional_growth(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
@@ -76,28 +82,28 @@ def regional_growth(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -
     return G.regional_growth(chain["hub_growth_rates"], chain.inputs.sites)
 
 
-def domain_profile(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
-    return _chain(spark, data_dir, as_of)["domain_profile"]
+def domain_profile(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    return _replace_stage(spark, data_dir, as_of, "domain_profile", out_dir)
 
 
-def domain_baseline(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
-    return _chain(spark, data_dir, as_of)["domain_baseline"]
+def domain_baseline(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    return _replace_stage(spark, data_dir, as_of, "domain_baseline", out_dir)
 
 
-def internet_forecast(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
-    return _chain(spark, data_dir, as_of)["internet_forecast"]
+def internet_forecast(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    return _replace_stage(spark, data_dir, as_of, "internet_forecast", out_dir)
 
 
-def tv_subscriber_allocation(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
-    return _chain(spark, data_dir, as_of)["tv_subscriber_allocation"]
+def tv_subscriber_allocation(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    return _replace_stage(spark, data_dir, as_of, "tv_subscriber_allocation", out_dir)
 
 
-def tv_forecast(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
-    return _chain(spark, data_dir, as_of)["tv_forecast"]
+def tv_forecast(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    return _replace_stage(spark, data_dir, as_of, "tv_forecast", out_dir)
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
-    return _chain(spark, data_dir, as_of)["traffic_forecast"]
+def traffic_forecast(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    return _replace_stage(spark, data_dir, as_of, "traffic_forecast", out_dir)
 
 
 def traffic_forecast_p95_rate(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
@@ -105,8 +111,8 @@ def traffic_forecast_p95_rate(spark: SparkSession, data_dir: str, as_of=P.DEFAUL
     return _chain(spark, data_dir, as_of, rate="p95")["traffic_forecast"]
 
 
-def upgrade_forecast(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
-    return _chain(spark, data_dir, as_of)["upgrade_forecast"]
+def upgrade_forecast(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    return _replace_stage(spark, data_dir, as_of, "upgrade_forecast", out_dir)
 
 
 # ------------------------------------------------------------ forecast reports
@@ -173,10 +179,12 @@ def nightly_capacity_run(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_
     return N.nightly_capacity_run(spark, data_dir, out, as_of)
 
 
-def capacity_history_backfill(spark: SparkSession, data_dir: str, first=None, last=None, out_dir: str | None = None) -> DataFrame:
-    """Write the capacity snapshot of every day, one partition per day, and return the range."""
+def capacity_history_backfill(
+    spark: SparkSession, data_dir: str, first=None, last=None, out_dir: str | None = None, redo: bool = False
+) -> DataFrame:
+    """Write the capacity snapshot of every missing day (with ``redo``, of every day) and return the range."""
     out = out_dir or _out(spark, "capacity_history", data_dir)
-    return N.capacity_history_backfill(spark, data_dir, out, first, last)
+    return N.capacity_history_backfill(spark, data_dir, out, first, last, redo)
 
 
 def usage_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

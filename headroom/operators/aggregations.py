@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom import params as P
-from headroom.functions.columns import hourly_bytes_to_mbps, md_label, safe_div, to_mega
+from headroom.functions.columns import hourly_bytes_to_mbps, md_label, safe_div, to_mega, utc_hour
 
 
 # ---------------------------------------------------------------- capacity
@@ -61,7 +61,7 @@ def hourly_usage(usage: DataFrame, keys=("cmts_host_name", "cmts_md_if_index", "
     measure). ``up_per_modem`` and ``down_per_modem`` divide by ``modems``.
     A NULL start time is its own hour.
     """
-    hourly = usage.groupBy(*keys, F.hour("start_time_utc").alias("hour")).agg(
+    hourly = usage.groupBy(*keys, utc_hour("start_time_utc").alias("hour")).agg(
         F.sum("up_bytes").alias("up_bytes"),
         F.sum("down_bytes").alias("down_bytes"),
         F.count_distinct("cm_mac_addr").alias("modems"),

@@ -103,8 +103,10 @@ def window_average(df: DataFrame, window, col: str, out: str) -> DataFrame:
 def group_average(df: DataFrame, keys, col: str, out: str) -> DataFrame:
     """Mean of ``col`` over each key's rows, attached to every row; 0 when the key has no value."""
     keys = [keys] if isinstance(keys, str) else list(keys)
+    # Whole numbers are summed as wide decimals: a group's bytes can pass the range of a long.
+    value = F.col(col).cast("decimal(20,0)") if df.schema[col].dataType.typeName() == "long" else F.col(col)
     return attach_group_values(
-        df, keys, {"__sum": F.sum(col), "__cnt": F.count(col)}
+        df, keys, {"__sum": F.sum(value).cast("double"), "__cnt": F.count(col)}
     ).withColumn(out, F.coalesce(safe_div("__sum", "__cnt"), F.lit(0.0))).drop("__sum", "__cnt")
 
 

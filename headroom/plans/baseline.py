@@ -106,10 +106,10 @@ def domain_profile(capacity: DataFrame, weekly: DataFrame, sites: DataFrame, gro
         F.coalesce(F.col("cbu"), F.lit(P.MISSING_LABEL)).alias("cbu"),
         "eng_region",
         F.coalesce(F.col("phub_raw"), F.lit(P.MISSING_LABEL)).alias("phub"),
-        F.coalesce(F.col("cmts_host_name"), F.lit(P.MISSING_LABEL)).alias("cmts_name"),
+        F.col("cmts_host_name").alias("cmts_name"),
         "cmts_md_if_index",
         "topo_mac_domain",
-        F.coalesce(F.col("mac_domain"), F.lit(P.MISSING_LABEL)).alias("mac_domain"),
+        "mac_domain",
         F.col("total_ds_capacity_mbps").alias("total_ds_capacity_in_mbps_scqam_ofdm"),
         "current_md_util_mbps",
         F.col("ct_fwd_seg_in_md").alias("current_ct_fwds_in_md"),

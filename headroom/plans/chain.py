@@ -16,6 +16,7 @@ from headroom.plans import forecast as FC
 from headroom.plans import growth as G
 from headroom.plans import throughput as T
 from headroom.plans import usage as U
+from headroom.sources.sinks import new_token, replace_table, shared_root
 from headroom.sources.tables import Inputs
 
 # Stage tables in dependency order.
@@ -38,25 +39,24 @@ STAGES = (
 # Intermediate stages that are not result tables of their own.
 WORKING = ("forecast_series",)
 
-# Stages materialised when they are built lazily: the MAC-domain baseline is
-# small, and every forecast stage and scalar subquery downstream reads it.
-CHECKPOINTED = ("domain_baseline",)
+# Stages written to a working table when later stages need them: the MAC-domain
+# baseline is small, and every forecast stage and scalar subquery reads it.
+SHARED = ("domain_baseline",)
 
 
 class ForecastChain:
     """Lazily built stage tables of one forecast run.
 
-    With ``checkpoint`` on and ``spark.checkpoint.dir`` set, the stages in
-    ``CHECKPOINTED`` are materialised there (a reliable checkpoint on the
-    shared folder), so later stages and their subqueries start from a small
-    table instead of re-running the usage aggregations.
+    The stages in ``SHARED`` are written once, as a working table in the
+    session's shared folder, when another stage first reads them, so later
+    stages and their subqueries start from a small table instead of running
+    the usage aggregations again.
     """
 
-    def __init__(self, inputs: Inputs, as_of=P.DEFAULT_AS_OF, rate: str = "hub", checkpoint: bool = True):
+    def __init__(self, inputs: Inputs, as_of=P.DEFAULT_AS_OF, rate: str = "hub"):
         self.inputs = inputs
         self.as_of = P.as_timestamp(as_of)
         self.rate = rate
-        self.checkpoint = checkpoint
         self._tables: dict[str, DataFrame] = {}
 
     def set(self, name: str, df: DataFrame) -> None:
@@ -66,8 +66,8 @@ class ForecastChain:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             df = self.build(name)
-            if self.checkpoint and name in CHECKPOINTED and df.sparkSession.sparkContext.getCheckpointDir():
-                df = df.checkpoint(eager=True)
+            if name in SHARED:
+                df = replace_table(df, shared_root(df.sparkSession, "headroom", "_work", new_token(), name))
             self._tables[name] = df
         return self._tables[name]
 

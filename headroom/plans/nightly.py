@@ -2,26 +2,28 @@
 
 Both are restartable and never delete anything (see ``headroom.sources.sinks``).
 The nightly run writes each stage table as a new published version, in
-dependency order, and appends a completion record per stage; a restarted
-run reuses the stages already finished for the same run and rewrites
-everything from the first unfinished stage on, so a stop at any point ends
-in the same tables as one uninterrupted run. Each later stage reads the
-table written before it, which cuts lineage between stages.
+dependency order, and appends a completion record per stage. A run that
+stopped is taken up at its first unfinished stage as long as the input files
+are the same; after a finished run, or with other inputs, everything is
+computed anew. Each later stage reads the table written before it, which cuts
+lineage between stages.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from headroom import __version__
 from headroom import params as P
 from headroom.plans.capacity import capacity_history
 from headroom.plans.chain import STAGES, WORKING, ForecastChain
 from headroom.sources.sinks import append_record, published, read_records, write_version
-from headroom.sources.tables import Inputs
+from headroom.sources.tables import SCHEMAS, Inputs, table_path
 
 
 def stage_path(out_root: str, stage: str) -> str:
@@ -30,6 +32,19 @@ def stage_path(out_root: str, stage: str) -> str:
     return f"{root}/_work/{stage}" if stage in WORKING else f"{root}/{stage}"
 
 
+def input_state(spark: SparkSession, data_dir: str | None) -> str:
+    """A digest of the names, sizes and times of all input files."""
+    parts = []
+    for name in sorted(SCHEMAS):
+        if data_dir is None:
+            parts.append(sorted(spark.table(name).inputFiles()))
+            continue
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
+        state = F.xxhash64("path", "modificationTime", "length") % 1_000_000_007
+        parts.append([name, *files.agg(F.count(F.lit(1)), F.sum(state)).first()])
+    return hashlib.sha256(json.dumps(parts).encode()).hexdigest()
+
+
 def nightly_capacity_run(spark: SparkSession, data_dir: str | None, out_root: str, as_of=P.DEFAULT_AS_OF, rate: str = "hub") -> DataFrame:
     """Run the whole chain from the raw inputs to the upgrade plan, writing every stage table.
 
@@ -37,54 +52,65 @@ def nightly_capacity_run(spark: SparkSession, data_dir: str | None, out_root: st
     ``headroom.sources.sinks.read_table``); returns the upgrade plan.
     """
     chain = ForecastChain(Inputs(spark, data_dir), as_of, rate)
-    run = json.dumps({"data": data_dir, "as_of": chain.as_of.isoformat(), "rate": rate, "version": __version__}, sort_keys=True)
+    state = input_state(spark, data_dir)
+    run = json.dumps({"inputs": state, "as_of": chain.as_of.isoformat(), "rate": rate, "version": __version__}, sort_keys=True)
     done_log = f"{out_root.rstrip('/')}/_done"
     done: dict[str, str] = {}
     records = read_records(spark, done_log)
     if records is not None:
         # A handful of small records per run: which stage finished, in which folder.
-        for r in records.where(F.col("run") == run).orderBy("token").select("stage", "folder").collect():
-            done[r.stage] = r.folder
-    redo = False
+        for r in records.orderBy("token").select("run", "stage", "folder").collect():
+            if r.run != run or r.stage == STAGES[-1]:
+                done = {}
+            else:
+                done[r.stage] = r.folder
     for stage in STAGES:
-        if not redo and stage in done:
+        if stage in done:
             chain.set(stage, spark.read.parquet(done[stage]))
             continue
-        redo = True
-        folder = write_version(chain[stage], stage_path(out_root, stage), stage=stage, run=run)
+        folder = write_version(chain.build(stage), stage_path(out_root, stage), stage=stage, run=run)
         chain.set(stage, spark.read.parquet(folder))
         append_record(spark, done_log, {"run": run, "stage": stage, "folder": folder, "token": folder.rsplit("=", 1)[1]})
     return chain["upgrade_forecast"]
 
 
-def _published_rows(spark: SparkSession, out_path: str) -> DataFrame | None:
-    """Rows of every published version of the backfill, the newest version of each day only."""
+def _newest_days(spark: SparkSession, out_path: str) -> DataFrame | None:
+    """The newest published version of each day of the backfill: ``snapshot_date``, ``version``."""
     log = published(spark, out_path)
     if log is None:
         return None
-    rows = spark.read.parquet(out_path).join(log.select(F.col("token").alias("version")), "version", "left_semi")
-    newest = rows.groupBy("snapshot_date").agg(F.max("version").alias("version"))
-    return rows.join(newest, ["snapshot_date", "version"], "left_semi")
+    days = log.select("token", F.explode(F.from_json("info", "days array<date>")["days"]).alias("snapshot_date"))
+    return days.groupBy("snapshot_date").agg(F.max("token").alias("version"))
 
 
-def capacity_history_backfill(spark: SparkSession, data_dir: str | None, out_path: str, first=None, last=None, redo: bool = False) -> DataFrame:
+def capacity_history_backfill(
+    spark: SparkSession, data_dir: str | None, out_path: str, first=None, last=None, redo: bool = False, days_per_write: int = 7
+) -> DataFrame:
     """Write the capacity snapshot of every day in ``[first, last]``, one partition per snapshot date.
 
-    Only days not yet written are computed unless ``redo`` is set; a day
-    written again replaces its earlier rows (the newest version of each day
-    is read). Returns the days of the range.
+    Days are written and published in groups of ``days_per_write``, so a
+    restart redoes one group at most. Only days not yet written are computed
+    unless ``redo`` is set; a day written again replaces its earlier rows.
+    Returns the days of the range; none if no day has capacity rows.
     """
     inputs = Inputs(spark, data_dir)
-    channel_util, topology = inputs.channel_util, inputs.topology
-    existing = None if redo else _published_rows(spark, out_path)
-    if existing is not None:
-        done = existing.select(F.col("snapshot_date").alias("date_key")).distinct()
-        channel_util = channel_util.join(done, "date_key", "left_anti")
-    todo = capacity_history(channel_util, topology, first, last)
-    write_version(todo, out_path, partition_by="snapshot_date", first=first, last=last)
-    out = _published_rows(spark, out_path)
-    if first is not None:
-        out = out.where(F.col("snapshot_date") >= F.lit(P.as_date(first)))
-    if last is not None:
-        out = out.where(F.col("snapshot_date") <= F.lit(P.as_date(last)))
-    return out.select(todo.columns)
+    history = capacity_history(inputs.channel_util, inputs.topology, first, last)
+    low = F.lit(True) if first is None else F.col("snapshot_date") >= F.lit(P.as_date(first))
+    high = F.lit(True) if last is None else F.col("snapshot_date") <= F.lit(P.as_date(last))
+    days = inputs.channel_util.select(F.col("date_key").alias("snapshot_date")).where(low & high).distinct()
+    newest = _newest_days(spark, out_path)
+    if newest is not None and not redo:
+        days = days.join(newest, "snapshot_date", "left_anti")
+    todo = [r.snapshot_date for r in days.orderBy("snapshot_date").collect()]
+    for start in range(0, len(todo), days_per_write):
+        part = todo[start : start + days_per_write]
+        # Both tables are filtered by the listed days, which prunes their files.
+        channels = inputs.channel_util.where(F.col("date_key").isin(part))
+        topology = inputs.topology.where(F.col("received_date").isin(part))
+        write_version(capacity_history(channels, topology), out_path, partition_by="snapshot_date", days=[str(d) for d in part])
+    newest = _newest_days(spark, out_path)
+    if newest is None:
+        return spark.createDataFrame([], history.schema)
+    schema = StructType([*history.schema.fields, StructField("version", StringType())])
+    rows = spark.read.schema(schema).parquet(out_path)
+    return rows.join(newest, ["snapshot_date", "version"], "left_semi").where(low & high).select(history.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom import params as P
-from headroom.functions.columns import host_region, is_known_state, md_label
+from headroom.functions.columns import host_region, is_known_state, md_label, utc_date
 from headroom.sources.sinks import write_version
 
 USAGE_COLUMNS = ["cmts_host_name", "cmts_md_if_index", "cm_mac_addr", "state", "event_date_utc", "start_time_utc", "down_bytes", "up_bytes"]
@@ -116,7 +116,7 @@ def unmapped_hosts(usage: DataFrame, channel_util: DataFrame, sites: DataFrame)
 
 def late_usage_rows(usage: DataFrame) -> DataFrame:
     """Rows filed under a partition date other than the UTC date of the hour they measure."""
-    start_date = F.to_date(F.col("start_time_utc"))
+    start_date = utc_date("start_time_utc")
     return (
         usage.where(F.col("start_time_utc").isNotNull() & (start_date != F.col("event_date_utc")))
         .groupBy("event_date_utc", start_date.alias("start_date"))

@@ -35,7 +35,7 @@ SELECT DISTINCT
        j.cmts_host_name AS cmts_name,
        j.cmts_md_if_index,
        j.topo_mac_domain,
-       coalesce(j.mac_domain, 'N/A') AS mac_domain,
+       j.mac_domain,
        j.total_ds_capacity_mbps AS total_ds_capacity_in_mbps_scqam_ofdm,
        j.current_md_util_mbps,
        j.ct_fwd_seg_in_md AS current_ct_fwds_in_md,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom import params as P
-from headroom.functions.columns import domain_key, host_region, hourly_bytes_to_mbps, md_label
+from headroom.functions.columns import domain_key, host_region, hourly_bytes_to_mbps, md_label, utc_hour
 from headroom.operators.aggregations import daily_peak, hourly_usage, weekly_peak
 from headroom.operators.filters import trailing_week_filter
 from headroom.operators.windows import spread_state_peaks
@@ -119,7 +119,7 @@ def busy_hour_profile(usage: DataFrame, as_of=P.DEFAULT_AS_OF) -> DataFrame:
     """Per host and hour of day over the trailing week: mean and peak downstream Mbps and the busy hour."""
     week = trailing_week_filter(usage.select("cmts_host_name", "state", "event_date_utc", "start_time_utc", "down_bytes"), as_of)
     week = week.where(F.col("start_time_utc").isNotNull())
-    per_day = week.groupBy("cmts_host_name", "event_date_utc", F.hour("start_time_utc").alias("hour")).agg(
+    per_day = week.groupBy("cmts_host_name", "event_date_utc", utc_hour("start_time_utc").alias("hour")).agg(
         F.sum("down_bytes").alias("down_bytes")
     )
     # The mean is taken on exact integer byte sums, so equal means compare equal.

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,16 @@ LOG = "_versions"
 
 
 def shared_root(spark: SparkSession, *parts: str) -> str:
-    """A folder under the session's ``spark.checkpoint.dir``.
+    """A folder under the session's ``spark.checkpoint.dir``, the same in every application.
 
-    The checkpoint folder is the shared location every executor can reach;
-    a job never falls back to a machine-local temporary folder.
+    The checkpoint folder is the shared location every executor can reach.
+    Only a local master without the setting gets a temporary folder, one per
+    application; a cluster without it is an error.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise ValueError(
             "no output folder given and spark.checkpoint.dir is unset; "

@@ -1,23 +1,18 @@
 """Continuous hourly usage, daily peaks and validation on Structured Streaming.
 
-Usage files arriving in a folder are read as a stream, in any order and
-batch size, late rows included (no watermark: no row is ever dropped for
-arriving late).
-
-* Hourly figures are a stateful streaming aggregation per (host, interface,
-  state, date, hour). Its state (byte sums, row count and the set of MACs
-  seen, which is bounded by the modems of one interface) lives in the
-  query's checkpoint. In update mode each micro-batch emits the groups it
-  changed; ``foreachBatch`` appends them to a change log partitioned by date,
-  batch id and attempt. A batch replayed after a restart is appended again
-  under a new attempt with the same content, and readers take the newest
-  version of each group, so nothing is counted twice and nothing is deleted.
-* Daily peaks are recomputed in the same sink for the days a batch touched,
-  from the current hourly table (the date partitions of the log are pruned
-  to those days), so a late row that raises an hour raises its day.
-* Validation appends each batch's rows with their reason under its batch id
-  and attempt; readers keep the newest attempt of each batch, so every input
-  row counts once; counts per reason are read from them.
+Usage files are read as a stream, in any order and batch size, late rows
+included (no watermark: no row is ever dropped for arriving late).
+
+* Each micro-batch is reduced to one row per (hourly group, modem) with its
+  sums and appended to a log partitioned by date. Hourly figures and daily
+  peaks are aggregated from the log when they are read, so the query keeps no
+  state between batches, however long the history.
+* Validation appends each batch's rows with their reason; counts per reason
+  are read from them.
+
+Rows carry their batch id and attempt. A batch replayed after a restart is
+appended again as a new attempt, and readers take the newest attempt of each
+batch, so every input row counts once and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -29,59 +24,51 @@ from pyspark.sql import functions as F
 
 from headroom import __version__
 from headroom import params as P
-from headroom.functions.columns import hourly_bytes_to_mbps, md_label, safe_div
+from headroom.functions.columns import hourly_bytes_to_mbps, md_label, safe_div, utc_hour
 from headroom.operators.aggregations import daily_peak
 from headroom.plans.quality import USAGE_COLUMNS, classify_usage, reason_counts
 from headroom.sources.sinks import append_rows, new_token, read_if_exists, shared_root
-from headroom.sources.tables import SCHEMAS, USAGE
+from headroom.sources.tables import SCHEMAS, USAGE, table_path
 
 HOURLY_KEYS = ["cmts_host_name", "cmts_md_if_index", "state", "event_date_utc", "hour"]
-DAILY_KEYS = ["cmts_host_name", "md", "state", "event_date_utc"]
 
 
-def usage_source(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Usage rows as a stream of the Parquet files appearing in ``folder`` (matching ``file_glob``)."""
-    reader = spark.readStream.schema(SCHEMAS[USAGE]).option("pathGlobFilter", file_glob)
+def usage_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Usage rows as a stream of the Parquet file, or of the files appearing in the folder, at ``path``."""
+    spark.read.schema(SCHEMAS[USAGE]).parquet(path)  # raises an error if there is nothing at the path
+    reader = spark.readStream.schema(SCHEMAS[USAGE])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    # As a pattern that only this path fits: a plain path has to be a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def hourly_state(stream: DataFrame, states=P.KNOWN_STATES) -> DataFrame:
-    """Streaming hourly aggregate: byte sums, rows and distinct MACs per hourly group."""
-    kept = stream.where(F.col("cmts_host_name").isNotNull() & F.col("state").isin(list(states)))
-    return kept.groupBy(
-        "cmts_host_name", "cmts_md_if_index", "state", "event_date_utc", F.hour("start_time_utc").alias("hour")
-    ).agg(
+def modem_hours(usage: DataFrame, states=P.KNOWN_STATES) -> DataFrame:
+    """Byte sums and rows per hourly group and modem."""
+    kept = usage.where(F.col("cmts_host_name").isNotNull() & F.col("state").isin(list(states)))
+    return kept.groupBy(*HOURLY_KEYS[:-1], utc_hour("start_time_utc").alias("hour"), "cm_mac_addr").agg(
         F.sum("up_bytes").alias("up_bytes"),
         F.sum("down_bytes").alias("down_bytes"),
-        F.size(F.collect_set("cm_mac_addr")).cast("long").alias("modems"),
         F.count(F.lit(1)).alias("usage_rows"),
     )
 
 
-def latest(log: DataFrame, keys) -> DataFrame:
-    """The newest version (highest batch id, then attempt) of every key of a change log; NULL keys are keys too."""
-    values = [c for c in log.columns if c not in keys and c not in ("batch_id", "attempt")]
-    order = F.struct(F.col("batch_id"), F.col("attempt"))
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("v"))
-    return newest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
-
-
 def newest_attempts(log: DataFrame) -> DataFrame:
     """Rows of the newest attempt of each batch of an appended log."""
     newest = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return log.join(newest, ["batch_id", "attempt"], "left_semi")
 
 
-def hourly_view(state: DataFrame) -> DataFrame:
-    """Hourly measures in Mbps from the stored byte sums."""
+def hourly_view(log: DataFrame) -> DataFrame:
+    """Hourly measures from rows per hourly group and modem."""
+    state = log.groupBy(*HOURLY_KEYS).agg(
+        F.sum("up_bytes").alias("up_bytes"),
+        F.sum("down_bytes").alias("down_bytes"),
+        F.count_distinct("cm_mac_addr").alias("modems"),
+        F.sum("usage_rows").alias("usage_rows"),
+    )
     return state.select(
-        "cmts_host_name",
-        "cmts_md_if_index",
-        "state",
-        "event_date_utc",
-        F.col("hour").cast("int").alias("hour"),
+        *HOURLY_KEYS,
         hourly_bytes_to_mbps("up_bytes").alias("up_mbps"),
         hourly_bytes_to_mbps("down_bytes").alias("down_mbps"),
         "modems",
@@ -91,54 +78,32 @@ def hourly_view(state: DataFrame) -> DataFrame:
     )
 
 
+def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumns({"batch_id": F.lit(int(batch_id)).cast("long"), "attempt": F.lit(new_token())})
+
+
 class UsageStreams:
-    """Folders of one continuous usage job: change logs, daily peaks, split and checkpoints."""
+    """Folders of one continuous usage job: the logs and the checkpoints of its queries."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.hourly_log = f"{self.root}/hourly_log"
-        self.daily_log = f"{self.root}/daily_log"
         self.split = f"{self.root}/split"
         self.checkpoint_hourly = f"{self.root}/_checkpoints/hourly"
         self.checkpoint_split = f"{self.root}/_checkpoints/split"
 
-    # -- sinks -------------------------------------------------------------
-
-    def write_hourly_batch(self, changed: DataFrame, batch_id: int) -> None:
-        """Record the hourly groups a batch changed, then refresh the peaks of the days it touched."""
-        spark = changed.sparkSession
-        changed.persist()
-        try:
-            attempt = new_token()
-            stamped = changed.withColumns({"batch_id": F.lit(int(batch_id)).cast("long"), "attempt": F.lit(attempt)})
-            append_rows(stamped, self.hourly_log, ["event_date_utc", "batch_id", "attempt"])
-            touched = changed.select(
-                "cmts_host_name", md_label("cmts_md_if_index").alias("md"), "state", "event_date_utc"
-            ).distinct()
-            # Only the touched days' partitions of the log are read (dynamic partition pruning).
-            days = touched.select("event_date_utc").distinct()
-            log = spark.read.parquet(self.hourly_log).join(days, "event_date_utc", "left_semi")
-            current = hourly_view(latest(log, HOURLY_KEYS)).withColumn("md", md_label("cmts_md_if_index"))
-            cond = [current[k].eqNullSafe(touched[k]) for k in DAILY_KEYS]
-            affected = current.join(touched, cond, "left_semi")
-            peaks = daily_peak(affected).withColumns({"batch_id": F.lit(int(batch_id)).cast("long"), "attempt": F.lit(attempt)})
-            append_rows(peaks, self.daily_log, ["event_date_utc", "batch_id", "attempt"])
-        finally:
-            changed.unpersist()
+    def write_hourly_batch(self, batch: DataFrame, batch_id: int) -> None:
+        append_rows(stamped(modem_hours(batch), batch_id), self.hourly_log, "event_date_utc")
 
     def write_split_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write a batch's rows, each with its reason, under the batch id (clean rows have ``ok``)."""
-        stamped = classify_usage(batch).withColumns({"batch_id": F.lit(int(batch_id)).cast("long"), "attempt": F.lit(new_token())})
-        append_rows(stamped, self.split, ["reason", "batch_id", "attempt"])
+        """Write a batch's rows, each with its reason (clean rows have ``ok``)."""
+        append_rows(stamped(classify_usage(batch), batch_id), self.split, "reason")
 
     # -- runs --------------------------------------------------------------
 
     def run_hourly(self, stream: DataFrame, available_now: bool = True):
         query = (
-            hourly_state(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", self.checkpoint_hourly)
-            .foreachBatch(self.write_hourly_batch)
+            stream.writeStream.option("checkpointLocation", self.checkpoint_hourly).foreachBatch(self.write_hourly_batch)
         )
         query = query.trigger(availableNow=True) if available_now else query
         return query.start()
@@ -153,17 +118,11 @@ class UsageStreams:
     # -- current results ---------------------------------------------------
 
     def hourly(self, spark: SparkSession) -> DataFrame:
-        log = read_if_exists(spark, self.hourly_log)
-        if log is None:
-            return hourly_view(spark.createDataFrame([], _HOURLY_LOG_SCHEMA))
-        return hourly_view(latest(log, HOURLY_KEYS))
+        log = read_if_exists(spark, self.hourly_log, _HOURLY_LOG_SCHEMA)
+        return hourly_view(spark.createDataFrame([], _HOURLY_LOG_SCHEMA) if log is None else newest_attempts(log))
 
     def daily(self, spark: SparkSession) -> DataFrame:
-        log = read_if_exists(spark, self.daily_log)
-        if log is None:
-            return daily_peak(hourly_view(spark.createDataFrame([], _HOURLY_LOG_SCHEMA)))
-        cols = ["peak_up_mbps", "peak_down_mbps", "peak_modems", "peak_up_per_modem", "peak_down_per_modem"]
-        return latest(log, DAILY_KEYS).select(*DAILY_KEYS, *cols)
+        return daily_peak(self.hourly(spark).withColumn("md", md_label("cmts_md_if_index")))
 
     def counts(self, spark: SparkSession) -> DataFrame:
         split = read_if_exists(spark, self.split)
@@ -181,34 +140,30 @@ class UsageStreams:
 
 
 _HOURLY_LOG_SCHEMA = (
-    "cmts_host_name string, cmts_md_if_index bigint, state string, event_date_utc date, hour int, "
-    "up_bytes bigint, down_bytes bigint, modems bigint, usage_rows bigint, batch_id long, attempt string"
+    "cmts_host_name string, cmts_md_if_index bigint, state string, hour int, cm_mac_addr string, "
+    "up_bytes bigint, down_bytes bigint, usage_rows bigint, batch_id long, attempt string, event_date_utc date"
 )
 
 
-def _streams_for(spark: SparkSession, data_dir: str, out_dir: str | None) -> UsageStreams:
+def _process(spark: SparkSession, data_dir: str, out_dir: str | None, which: str) -> UsageStreams:
     tag = hashlib.sha1(f"{__version__}|{data_dir}".encode()).hexdigest()[:12]
-    return UsageStreams(out_dir or shared_root(spark, "headroom", "usage_streams", tag))
-
-
-def _process(spark: SparkSession, data_dir: str, out_dir: str | None, which: str, file_glob: str) -> UsageStreams:
-    streams = _streams_for(spark, data_dir, out_dir)
-    source = usage_source(spark, data_dir, file_glob)
+    streams = UsageStreams(out_dir or shared_root(spark, "headroom", "usage_streams", tag))
+    source = usage_source(spark, table_path(data_dir, USAGE))
     query = streams.run_hourly(source) if which == "hourly" else streams.run_split(source)
     query.awaitTermination()
     return streams
 
 
-def hourly_usage_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, file_glob: str = "modem_usage*.parquet") -> DataFrame:
-    """Process every usage file available in ``data_dir`` and return the current hourly table."""
-    return _process(spark, data_dir, out_dir, "hourly", file_glob).hourly(spark)
+def hourly_usage_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Process the usage files that are new in ``data_dir`` and return the current hourly table."""
+    return _process(spark, data_dir, out_dir, "hourly").hourly(spark)
 
 
-def daily_peak_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, file_glob: str = "modem_usage*.parquet") -> DataFrame:
-    """Process every usage file available in ``data_dir`` and return the current daily peaks."""
-    return _process(spark, data_dir, out_dir, "hourly", file_glob).daily(spark)
+def daily_peak_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Process the usage files that are new in ``data_dir`` and return the current daily peaks."""
+    return _process(spark, data_dir, out_dir, "hourly").daily(spark)
 
 
-def usage_quarantine_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, file_glob: str = "modem_usage*.parquet") -> DataFrame:
-    """Split every available usage file into clean and quarantined rows; return rows and modems per reason."""
-    return _process(spark, data_dir, out_dir, "split", file_glob).counts(spark)
+def usage_quarantine_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split the usage files that are new into clean and quarantined rows; return rows and modems per reason."""
+    return _process(spark, data_dir, out_dir, "split").counts(spark)

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from headroom import jobs
@@ -37,3 +38,27 @@ def test_streams_match_batch_after_restarts(spark, data_root, scratch):
     assert norm(streams.daily(spark)) == norm(jobs.daily_md_peaks(spark, small))
     assert norm(streams.counts(spark)) == norm(jobs.usage_quarantine(spark, small, out_dir=f"{scratch}/q"))
     assert streams.clean_rows(spark).count() + streams.quarantined_rows(spark).count() == usage.count()
+
+
+def test_streams_read_the_table_that_batch_jobs_read(spark, data_root, scratch):
+    small = f"{data_root}/sf0.001"
+    # The same rows once as a folder of part files, beside another table with a similar name.
+    usage = spark.read.parquet(f"{small}/modem_usage.parquet")
+    usage.repartition(3).write.parquet(f"{scratch}/parts/modem_usage.parquet")
+    usage.write.parquet(f"{scratch}/parts/modem_usage_old.parquet")
+    expected = norm(jobs.hourly_md_usage(spark, small))
+    assert norm(US.hourly_usage_stream(spark, small, f"{scratch}/a")) == expected
+    assert norm(US.hourly_usage_stream(spark, f"{scratch}/parts", f"{scratch}/b")) == expected
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        US.hourly_usage_stream(spark, f"{scratch}/missing", f"{scratch}/c")
+
+
+def test_hours_are_utc_in_every_session(spark, data_root):
+    small = f"{data_root}/sf0.001"
+    queries = [jobs.hourly_md_usage, jobs.busy_hour_profile, jobs.late_usage_rows]
+    in_utc = [norm(q(spark, small)) for q in queries]
+    spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+    try:
+        assert [norm(q(spark, small)) for q in queries] == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

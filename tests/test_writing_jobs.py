@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from headroom import jobs
 from headroom.plans import chain as chain_module
@@ -10,7 +11,7 @@ from headroom.plans import nightly
 from headroom.plans.quality import USAGE_COLUMNS
 from headroom.sources import sinks
 from headroom.sources.sinks import current_folder, read_table
-from headroom.sources.tables import Inputs
+from headroom.sources.tables import SCHEMAS, Inputs
 
 
 def _hashable(v):
@@ -32,10 +33,18 @@ def test_nightly_run_writes_every_stage(spark, small, scratch):
     for stage in chain_module.STAGES:
         assert read_table(spark, nightly.stage_path(scratch, stage)) is not None, stage
     assert rows(read_table(spark, f"{scratch}/domain_baseline")) == rows(jobs.domain_baseline(spark, small))
-    # A second run finds every stage finished and publishes nothing new.
-    before = sinks.published(spark, f"{scratch}/upgrade_forecast").count()
-    jobs.nightly_capacity_run(spark, small, out_dir=scratch)
-    assert sinks.published(spark, f"{scratch}/upgrade_forecast").count() == before
+
+
+def test_nightly_run_follows_changed_inputs(spark, small, scratch):
+    inputs = f"{scratch}/inputs"
+    for name in SCHEMAS:
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{inputs}/{name}.parquet")
+    before = rows(jobs.nightly_capacity_run(spark, inputs, out_dir=f"{scratch}/out"))
+    smaller = spark.read.parquet(f"{small}/channel_util.parquet").withColumn("capacity_bps", F.expr("capacity_bps div 20"))
+    smaller.write.mode("overwrite").parquet(f"{inputs}/channel_util.parquet")
+    after = rows(jobs.nightly_capacity_run(spark, inputs, out_dir=f"{scratch}/out"))
+    assert after != before
+    assert after == rows(jobs.upgrade_forecast(spark, inputs, out_dir=f"{scratch}/alone"))
 
 
 def test_nightly_run_restarts_after_a_stop(spark, small, scratch, monkeypatch):
@@ -96,3 +105,12 @@ def test_subscriber_plan_table_replaced(spark, small, scratch):
     b = jobs.load_subscriber_plan(spark, small, out_dir=scratch).collect()
     assert a == b and len(a) == 12
     assert [r.forecast_date for r in a] == sorted(r.forecast_date for r in a)
+
+
+def test_backfill_redo_and_empty_range(spark, small, scratch):
+    assert jobs.capacity_history_backfill(spark, small, first="2000-01-01", last="2000-01-02", out_dir=f"{scratch}/none").count() == 0
+    once = jobs.capacity_history_backfill(spark, small, out_dir=f"{scratch}/days")
+    kept = rows(once)
+    published = sinks.published(spark, f"{scratch}/days").count()
+    assert rows(jobs.capacity_history_backfill(spark, small, out_dir=f"{scratch}/days", redo=True)) == kept
+    assert sinks.published(spark, f"{scratch}/days").count() == 2 * published
