@@ -108,10 +108,14 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, containmen
     met = keyed.join(known, ["size", "band", "key"])
     share = F.size(F.array_intersect("parts", "near")) / F.size(F.array_distinct("parts"))
     held = met.select("doc_id", "license", "start", share.alias("containment")).where(F.col("containment") >= containment)
+    best = held.groupBy("doc_id", "license").agg(F.max(F.struct("containment", (-F.col("start")).alias("start"))).alias("best"))
     # Notices that differ in a word meet at the same place; the one that fits best is meant.
-    place = held.groupBy("doc_id", "start").agg(F.max(F.struct("containment", "license")).alias("fit")).select("doc_id", "start", "fit.*")
-    best = place.groupBy("doc_id", "license").agg(F.max(F.struct("containment", (-F.col("start")).alias("start"))).alias("best"))
-    return best.select("doc_id", "license", "best.containment", (-F.col("best.start") - 1).alias("word"))
+    fits = best.groupBy("doc_id").agg(F.collect_list(F.struct("license", "best.*")).alias("fits"))
+
+    def meant(one: Column) -> Column:
+        return ~F.exists("fits", lambda other: (other["containment"] > one["containment"]) & (F.abs(other["start"] - one["start"]) <= max(sizes)))
+
+    return fits.select("doc_id", F.inline(F.filter("fits", meant))).select("doc_id", "license", "containment", (-F.col("start") - 1).alias("word"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
