@@ -19,7 +19,7 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headroom.llm.columns import bound
+from headroom.llm.columns import bound, spare_name
 from headroom.llm.tables import read
 
 MOST_STRINGS = 64  # exact strings followed through a pattern
@@ -143,15 +143,16 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     texts have no spans. Repeated rows and rows without doc_id are searched
     like any other.
     """
-    found = candidates(docs, rules).withColumnRenamed("doc_id", "_id").withColumnRenamed("kinds", "_kinds")
-    rows = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    number, kinds = spare_name(docs, "_id"), spare_name(docs, "_kinds")
+    found = candidates(docs, rules).select(F.col("doc_id").alias(number), F.col("kinds").alias(kinds))
+    rows = docs.join(found, F.col("doc_id").eqNullSafe(F.col(number)), "left")
     spans = []
     for place, rule in enumerate(rules):
         here = rule_spans(F.col("text"), rule, place)
         if trigram_query(rule.pattern):
-            here = F.when(F.array_contains("_kinds", rule.kind), here)
+            here = F.when(F.array_contains(kinds, rule.kind), here)
         spans.append(F.coalesce(here, F.array().cast(SPAN)))
-    return rows.withColumn("secrets", F.array_sort(F.concat(*spans))).drop("_id", "_kinds")
+    return rows.withColumn("secrets", F.array_sort(F.concat(*spans))).drop(number, kinds)
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES, mark: str = "[secret]") -> DataFrame:

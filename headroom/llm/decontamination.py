@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headroom.llm.columns import spare_name
 from headroom.llm.tables import read
 
 WORD = re.compile(r"\w+")
@@ -211,8 +212,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    found = find_benchmark_passages(docs, benchmark, similarity).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")
+    id_found = spare_name(docs, "_found")
+    found = find_benchmark_passages(docs, benchmark, similarity).select(F.col("doc_id").alias(id_found)).distinct()
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col(id_found)), "left_anti")
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headroom.llm.columns import spare_name
 from headroom.llm.tables import read
 
 UNKNOWN = "und"
@@ -89,7 +90,8 @@ def language_prototypes(docs: DataFrame, per_language: int = 2000) -> dict[str,
             for lang, texts in batch.groupby("lang")["text"]:
                 for start in range(0, len(texts), ROWS):
                     sums[lang] = sums.get(lang, 0) + text_vectors(texts.iloc[start : start + ROWS].tolist()).sum(axis=0)
-        yield pd.DataFrame({"lang": list(sums), "vector": [v.tolist() for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "vector": [v.tolist() for v in sums.values()]})
 
     totals: dict[str, np.ndarray] = {}
     for row in sample.repartition(8).mapInPandas(bundle, "lang string, vector array<double>").collect():
@@ -138,8 +140,9 @@ def predict_languages(docs: DataFrame, per_language: int = 2000, folds: int = 4,
 def drop_unidentified(docs: DataFrame, per_language: int = 2000, least_score: float = 0.01) -> DataFrame:
     """``docs`` without texts that resemble no language: no letters, or a cosine below ``least_score``."""
     prototypes = language_prototypes(docs, per_language)
-    scored = docs.withColumn("_language", identify(F.col("text"), prototypes))
-    known = (F.col("_language.lang_pred") != UNKNOWN) & (F.col("_language.score") >= least_score)
+    found = spare_name(docs, "_language")
+    scored = docs.withColumn(found, identify(F.col("text"), prototypes))
+    known = (F.col(found)["lang_pred"] != UNKNOWN) & (F.col(found)["score"] >= least_score)
     return scored.where(known).select(docs.columns)
 
 

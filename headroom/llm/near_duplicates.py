@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headroom.llm.columns import spare_name
 from headroom.llm.components import connected_components
 from headroom.llm.tables import checkpointed, read
 
@@ -185,12 +186,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, max_distance: int = 3
 def drop_near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays; so does one of those without doc_id.
+    Of rows that repeat a doc_id one stays. A row without doc_id counts as
+    the last of its group, so it stays only if no other row of the group has one.
     """
-    groups = near_duplicate_groups(docs, words, max_distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    first = docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return first.dropDuplicates(["doc_id"])
+    number = spare_name(docs, "_number")
+    unnumbered = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    rows = docs.withColumn(number, F.coalesce("doc_id", unnumbered))
+    groups = near_duplicate_groups(rows.select(F.col(number).alias("doc_id"), "text"), words, max_distance)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(number)).distinct()
+    return rows.join(kept, number, "left_semi").dropDuplicates([number]).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ vectors whose best possible distance is within the k-th worst possible one
 are compared exactly, so the bounds decide how many, not a cap.
 
 Queries meet all vectors in blocks: every block of queries is sent once to
-each group of vectors.
+each group of vectors, so a task holds one block and one group.
 """
 
 from __future__ import annotations
@@ -78,6 +78,8 @@ def usable(embedding: Column) -> Column:
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, group_rows: int = 16_384) -> DataFrame:
     """The ``k`` nearest other vectors of every row that ``is_query`` selects, by Euclidean distance.
 
+    Groups of vectors and blocks of queries hold about ``group_rows`` rows each.
+
     ``vectors`` needs ``vec_id`` and ``embedding``. Vectors that are NULL, all
     zero, or hold NULL or non-finite components take no part, nor do rows
     without vec_id; vectors of different lengths are never compared. A query
@@ -87,16 +89,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, group_rows: int =
     """
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     rows = rows.select("vec_id", "embedding", is_query.alias("asks"), F.size("embedding").alias("size"))
-    groups = max(1, -(-rows.count() // group_rows))
-    members = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
+    groups, blocks = (max(1, -(-n // group_rows)) for n in rows.agg(F.count(F.lit(1)), F.count_if("asks")).first())
+
+    def dealt(key: str, parts: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+    def every(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    members = rows.withColumn("part", dealt("vec_id", groups)).withColumn("block", every(blocks))
     queries = rows.where("asks").select(F.col("vec_id").alias("query_id"), "embedding", "size").dropDuplicates(["query_id"])
-    queries = queries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    queries = queries.withColumn("block", dealt("query_id", blocks)).withColumn("part", every(groups))
 
     def compare(asked: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
         found = list(nearest_in_group(asked, group, k)) if len(asked) and len(group) else []
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    pairs = queries.groupBy("size", "part").cogroup(members.groupBy("size", "part"))
+    pairs = queries.groupBy("size", "part", "block").cogroup(members.groupBy("size", "part", "block"))
     found = pairs.applyInPandas(compare, "query_id long, vec_id long, score double").dropDuplicates(["query_id", "vec_id"])
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -31,7 +31,7 @@ from headroom.llm.tables import checkpointed, read
 FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 CHUNK = 1 << 22  # bytes of a text handled at once
 ROWS = 200_000  # rows that a task passes on at once
-STRETCH = "bucket long, content long, doc_id long, start int, windows int"
+STRETCH = "bucket long, content long, row long, start int, windows int"
 
 
 @cache
@@ -95,10 +95,10 @@ def _frames(parts: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame
 def _stretches_of(docs: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = (row for batch in batches for row in zip(batch["row"], batch["text"]))
-        parts = ((b, c, doc, s, n) for doc, text in texts for b, c, s, n in stretches(text, length))
-        return _frames(parts, ["bucket", "content", "doc_id", "start", "windows"])
+        parts = ((b, c, row, s, n) for row, text in texts for b, c, s, n in stretches(text, length))
+        return _frames(parts, ["bucket", "content", "row", "start", "windows"])
 
-    return docs.mapInPandas(cut, STRETCH)
+    return docs.select("row", "text").mapInPandas(cut, STRETCH)
 
 
 def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
@@ -123,25 +123,26 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Texts count as UTF-8 bytes, NULL as empty; strings do not cross
     documents. Overlapping repeats count, and all copies go, the first one
-    too. Repeated rows are copies of each other. Returns ``doc_id``,
+    too. Repeated rows are copies of each other; rows without doc_id, and
+    different texts under one doc_id, are documents of their own. Returns ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (unbroken removed runs) and
     ``kept`` (binary).
     """
-    rows = docs.select(F.col("doc_id").alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     cut = _stretches_of(rows, length)
-    kinds = cut.groupBy("bucket", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("at"))
+    kinds = cut.groupBy("bucket", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "windows")).alias("at"))
     buckets = kinds.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("total")).where("total > 1")
     kinds = checkpointed(kinds.join(buckets, "bucket").select("content", "copies", "kinds", "at"))
 
-    contested = kinds.where("kinds > 1").select(F.col("at.doc_id").alias("_row"), F.struct("content", "at.start", "at.windows").alias("w"))
+    contested = kinds.where("kinds > 1").select(F.col("at.row").alias("_row"), F.struct("content", "at.start", "at.windows").alias("w"))
     wanted = contested.groupBy("_row").agg(F.collect_list("w").alias("wanted"))
     texts = rows.join(wanted, rows["row"] == wanted["_row"], "left").select("text", "wanted")
     repeated = _repeated_windows(texts, length)
     marks = kinds.join(repeated, "content", "left").where("copies > 1 or places is not null")
     marks = marks.select("content", F.when(F.col("copies") == 1, F.col("places")).alias("places"))
 
-    hits = cut.select("content", "doc_id", "start", "windows").join(marks, "content")
-    hits = hits.groupBy(F.col("doc_id").alias("_row")).agg(F.collect_list(F.struct("start", "windows", "places")).alias("hits"))
+    hits = cut.select("content", "row", "start", "windows").join(marks, "content")
+    hits = hits.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "windows", "places")).alias("hits"))
     marked = rows.join(hits, rows["row"] == hits["_row"], "left")
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
@@ -158,7 +159,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             out.append((int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept"])
 
-    return marked.select(F.col("row").alias("doc_id"), F.octet_length("text").cast("long").alias("n_bytes"), keep("text", "hits").alias("k")).select(
+    return marked.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), keep("text", "hits").alias("k")).select(
         "doc_id", "n_bytes", "k.*"
     )
 
