@@ -22,13 +22,17 @@ from headroom.plans import capacity as C
 from headroom.plans import forecast as FC
 from headroom.plans import growth as G
 from headroom.plans import nightly as N
+from headroom.plans import planning as PL
+from headroom.plans import publish as PB
 from headroom.plans import quality as Q
 from headroom.plans import telemetry as TM
 from headroom.plans import throughput as T
+from headroom.plans import upstream as UP
 from headroom.plans import usage as U
 from headroom.plans.chain import ForecastChain
 from headroom.sources.sinks import replace_table, shared_root
-from headroom.sources.tables import Inputs, load_subscriber_plan as _typed_plan
+from headroom.sources.tables import CREWS, LOAD_HISTORY, PRICES, SEGMENT_LOAD, UPSTREAM_UTIL, Inputs
+from headroom.sources.tables import load_subscriber_plan as _typed_plan
 from headroom.streaming import usage_stream
 
 
@@ -170,9 +174,49 @@ def md_fact_sheet(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) ->
     return B.md_fact_sheet(chain["capacity_snapshot"], chain["weekly_usage_peaks"], chain["tv_throughput_p95"])
 
 
+# ------------------------------------------------------------ working with the plan
+
+
+def upgrade_cost_by_hub_month(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    chain = _chain(spark, data_dir, as_of)
+    return PL.upgrade_cost_by_hub_month(FC.upgrades_by_hub_month(chain["upgrade_forecast"]), chain.inputs.table(PRICES))
+
+
+def crew_upgrade_schedule(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    chain = _chain(spark, data_dir, as_of)
+    return PL.crew_upgrade_schedule(chain["upgrade_forecast"], chain.inputs.table(CREWS))
+
+
+def upgrade_plan_changes(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, previous_as_of="2026-03-10T06:00:00") -> DataFrame:
+    return PL.upgrade_plan_changes(first_upgrade_month(spark, data_dir, previous_as_of), first_upgrade_month(spark, data_dir, as_of))
+
+
+def segment_split_plan(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    chain = _chain(spark, data_dir, as_of)
+    return PL.segment_split_plan(chain.inputs.topology, chain.inputs.table(SEGMENT_LOAD), chain["upgrade_forecast"], as_of)
+
+
+def upstream_capacity_snapshot(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    i = _in(spark, data_dir)
+    snapshot = UP.upstream_capacity_snapshot(i.table(UPSTREAM_UTIL), i.topology, as_of)
+    return replace_table(snapshot, out_dir or _out(spark, "upstream_capacity_snapshot", data_dir))
+
+
+def upstream_upgrade_forecast(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    chain = _chain(spark, data_dir, as_of)
+    snapshot = UP.upstream_capacity_snapshot(chain.inputs.table(UPSTREAM_UTIL), chain.inputs.topology, as_of)
+    plan = UP.upstream_upgrade_forecast(snapshot, chain.inputs.sites, chain["hub_growth_rates"])
+    return replace_table(plan, out_dir or _out(spark, "upstream_upgrade_forecast", data_dir))
+
+
 # ------------------------------------------------------------ batch runs that write
 
 
+def publish_capacity_tables(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, database: str = "default", out_dir: str | None = None) -> DataFrame:
+    """Publish every stage of the run as a catalog table and return their row and column counts."""
+    return PB.publish_capacity_tables(_chain(spark, data_dir, as_of), database, out_dir or _out(spark, "published", data_dir))
+
+
 def nightly_capacity_run(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Write every stage table of the run and return the upgrade plan."""
     out = out_dir or _out(spark, "nightly", data_dir)
@@ -269,9 +313,24 @@ def hub_business_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.hub_business_units(_in(spark, data_dir).sites)
 
 
+def subscriber_movement(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    i = _in(spark, data_dir)
+    return G.subscriber_movement(i.usage, i.sites, as_of)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, base="2024-09-01") -> DataFrame:
+    i = _in(spark, data_dir)
+    return G.forecast_backtest(i.table(LOAD_HISTORY), i.sites, base)
+
+
 # ------------------------------------------------------------ data quality
 
 
+def usage_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _in(spark, data_dir)
+    return Q.usage_feed_coverage(i.channel_util, i.usage)
+
+
 def usage_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.usage_exact_duplicates(_in(spark, data_dir).usage)
 

@@ -10,9 +10,7 @@ afterwards, so the result does not depend on row order.
 
 from __future__ import annotations
 
-import datetime as _dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom import params as P
@@ -40,11 +38,6 @@ def channel_capacity(kept: DataFrame, keys) -> DataFrame:
     return out.withColumn("current_md_util_mbps", F.col("ofdm_p95_mbps") + F.col("scqam_p95_mbps"))
 
 
-def channel_load_pivot(kept: DataFrame, keys) -> DataFrame:
-    """Per-kind load only: one p95 for OFDM and one for SC-QAM per group, and their sum."""
-    return channel_capacity(kept, keys).drop("total_ds_capacity_mbps")
-
-
 def segment_counts(topology: DataFrame, keys=("cmts", "mac_domain")) -> DataFrame:
     """Distinct non-NULL forward segments per topology group (raw interface value)."""
     return topology.groupBy(*keys).agg(F.count_distinct("fwd_seg").alias("ct_fwd_seg_in_md"))
@@ -96,56 +89,9 @@ def daily_peak(hourly: DataFrame, keys=("cmts_host_name", "md", "state", "event_
     )
 
 
-def weekly_peak(daily: DataFrame, keys=("cmts_host_name", "md", "state")) -> DataFrame:
-    """Largest daily peak of each measure over the days present."""
-    return daily.groupBy(*keys).agg(
-        F.max("peak_modems").alias("wk_max_cm"),
-        F.max("peak_up_mbps").alias("wk_peak_us_mbps"),
-        F.max("peak_down_mbps").alias("wk_peak_ds_mbps"),
-        F.max("peak_up_per_modem").alias("wk_peak_weighted_us_mbps"),
-        F.max("peak_down_per_modem").alias("wk_peak_weighted_ds_mbps"),
-    )
-
-
-def grouped_percentile(df: DataFrame, keys, col: str, p: float = 0.95, out: str = "percentile", distinct_col: str | None = None, distinct_out: str = "distinct_count") -> DataFrame:
-    """Exact percentile of ``col`` per group, interpolated linearly between the closest ranks.
-
-    Position ``p * (n - 1)`` of the ascending non-NULL values, repeats
-    counted; NULL for a group without values. Optionally also counts
-    distinct non-NULL values of ``distinct_col``.
-    """
-    aggs = [F.percentile(F.col(col), F.lit(p)).alias(out)]
-    if distinct_col:
-        aggs.append(F.count_distinct(distinct_col).alias(distinct_out))
-    return df.groupBy(*keys).agg(*aggs)
-
-
 # ---------------------------------------------------------------- growth
 
 
-def host_period_peaks(tagged: DataFrame, host: str = "cmts_host_name", period: str = "period") -> DataFrame:
-    """Largest single usage record per host and period, in MB, rounded half up to 2 places."""
-    return tagged.groupBy(host, period).agg(
-        F.round(to_mega(F.max("down_bytes")), 2).alias("peak_down_mb"),
-        F.round(to_mega(F.max("up_bytes")), 2).alias("peak_up_mb"),
-    )
-
-
-def hub_period_peaks(host_peaks: DataFrame, sites: DataFrame, host: str = "cmts_host_name", period: str = "period") -> DataFrame:
-    """Per hub and period: the largest peak of its hosts.
-
-    Hosts attach to hubs by exact name (inner); a host listed under two hubs
-    counts for both. Only distinct (host, hub) pairs are joined, since a
-    repeated site row cannot change a maximum.
-    """
-    pairs = sites.select(F.col("cmts_name").alias(host), "phub").distinct()
-    return (
-        host_peaks.join(pairs, host, "inner")
-        .groupBy("phub", period)
-        .agg(F.max("peak_down_mb").alias("peak_down_mb"), F.max("peak_up_mb").alias("peak_up_mb"))
-    )
-
-
 # ---------------------------------------------------------------- subscribers
 
 
@@ -214,25 +160,17 @@ def max_usage(df: DataFrame, cols, keys, outs=None) -> DataFrame:
     return df.dropna(subset=keys).groupBy(*keys).agg(*[F.max(c).alias(o) for c, o in zip(cols, outs)])
 
 
-def reporting_coverage(df: DataFrame, keys, date_col: str, start, end, span: int, count_out: str = "reporting_days", share_out: str = "coverage") -> DataFrame:
-    """Distinct reporting dates per key within ``[start, end]`` and that count over ``span``.
+def reporting_coverage(df: DataFrame, keys, date_col: str, start, end, span, count_out: str = "reporting_days", share_out: str = "coverage") -> DataFrame:
+    """Distinct reporting dates per key within ``[start, end]`` and that count over ``span`` days.
 
+    The bounds and the span are values, or columns if each key has its own.
     Sorted by the count, most regular first.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    start, end = P.as_date(start), P.as_date(end)
-    return (
-        df.where(F.col(date_col).between(F.lit(start), F.lit(end)))
-        .groupBy(*keys)
-        .agg(F.count_distinct(date_col).alias(count_out))
-        .withColumn(share_out, F.try_divide(F.col(count_out).cast("double"), F.lit(float(span))))
-        .orderBy(F.col(count_out).desc())
-    )
-
-
-def dates_between(first: _dt.date, last: _dt.date) -> list[_dt.date]:
-    """Every date from ``first`` to ``last`` inclusive."""
-    return [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    first, last = (day if isinstance(day, Column) else F.lit(P.as_date(day)) for day in (start, end))
+    days = span if isinstance(span, Column) else F.lit(span)
+    counted = df.where(F.col(date_col).between(first, last)).groupBy(*keys).agg(F.count_distinct(date_col).alias(count_out), F.max(days).alias("__span"))
+    return sort_descending(counted.withColumn(share_out, safe_div(count_out, "__span")).drop("__span"), count_out)
 
 
 def sort_descending(df: DataFrame, col: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom import params as P
-from headroom.functions.columns import col_, region_class, safe_div
+from headroom.functions.columns import col_, safe_div
 
 
 def snapshot_filter(df: DataFrame, date_col: str, as_of=P.DEFAULT_AS_OF, lag_days: int = P.SNAPSHOT_LAG_DAYS) -> DataFrame:
@@ -56,26 +56,6 @@ def period_bounds(run_day, period) -> tuple[_dt.date, _dt.date]:
     return run_day - _dt.timedelta(days=far), run_day - _dt.timedelta(days=near)
 
 
-def tag_yoy_periods(df: DataFrame, as_of=P.DEFAULT_AS_OF, date_col: str = "event_date_utc", out: str = "period") -> DataFrame:
-    """Keep rows of the current (2) and year-earlier (1) growth periods and tag them."""
-    day = P.run_date(as_of)
-    c_lo, c_hi = period_bounds(day, P.CURRENT_PERIOD)
-    p_lo, p_hi = period_bounds(day, P.PRIOR_PERIOD)
-    current = F.col(date_col).between(F.lit(c_lo), F.lit(c_hi))
-    prior = F.col(date_col).between(F.lit(p_lo), F.lit(p_hi))
-    return df.where(current | prior).withColumn(out, F.when(current, F.lit(2)).otherwise(F.lit(1)))
-
-
-def classify_region(df: DataFrame, unit_col: str = "cbu", out: str = "region", units=P.NON_ATLANTIC_UNITS) -> DataFrame:
-    """Add the business region class of each row's business unit."""
-    return df.withColumn(out, region_class(unit_col, units))
-
-
-def fill_missing_labels(df: DataFrame, cols, label: str = P.MISSING_LABEL) -> DataFrame:
-    """Replace NULL in the given text columns by a visible label."""
-    return df.fillna(label, subset=list(cols))
-
-
 def drop_unmapped_hubs(df: DataFrame, hub_col: str = "phub") -> DataFrame:
     """Drop rows whose hub is the missing label or NULL."""
     return df.where(F.col(hub_col) != P.MISSING_LABEL)

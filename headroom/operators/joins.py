@@ -45,21 +45,6 @@ def attach_segment_counts(capacity: DataFrame, counts: DataFrame, extra_keys=())
     return capacity.join(groups, cond, "left").drop("__topo_host", "__topo_label", *[a for _, _, a in extra])
 
 
-def attach_sites(df: DataFrame, sites: DataFrame, on: str = "cmts_host_name", site_key: str = "cmts_name", how: str = "inner", cols=("phub",)) -> DataFrame:
-    """Look up site attributes by exact host name; repeated site rows multiply."""
-    lookup = sites.select(F.col(site_key).alias(on), *cols)
-    return df.join(lookup, on, how)
-
-
-def join_on_domain(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
-    """Join on a composite MAC-domain key given as pairs ``(left column, right column)``."""
-    cond = None
-    for lk, rk in keys:
-        c = left[lk] == right[rk]
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, how)
-
-
 def attach_global_mean(df: DataFrame, col: str, out: str) -> DataFrame:
     """Add the mean of ``col`` over all rows (NULLs ignored) to every row.
 

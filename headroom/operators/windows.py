@@ -41,19 +41,6 @@ def spread_state_peaks(weekly: DataFrame, keys=("cmts_host_name", "md")) -> Data
     )
 
 
-def hub_tv_rate(enriched: DataFrame, hub: str = "phub_raw") -> DataFrame:
-    """Mbps per TV subscriber of each hub: hub sum of TV peak Mbps over hub sum of TV peak modems."""
-    tv = F.col("state") == P.TV_STATE
-    return attach_group_values(
-        enriched,
-        [hub],
-        {
-            "__tv_mbps": F.sum(F.when(tv, F.col("wk_peak_ds_mbps"))),
-            "__tv_subs": F.sum(F.when(tv, F.col("wk_max_cm"))),
-        },
-    ).withColumn("iptv_throughput_by_phub", safe_div("__tv_mbps", "__tv_subs")).drop("__tv_mbps", "__tv_subs")
-
-
 def share_of_hub(enriched: DataFrame, hub: str = "phub_raw") -> DataFrame:
     """An MD's internet subscribers as a percentage of the hub's internet-state modems.
 
@@ -89,12 +76,6 @@ def hub_rates(enriched: DataFrame, hub: str = "phub_raw") -> DataFrame:
     ).drop("__tv_mbps", "__tv_subs", "__net_subs")
 
 
-def previous_period(df: DataFrame, keys, order: str, cols, suffix: str = "_previous") -> DataFrame:
-    """The prior row's values within each key, ordered by ``order``; NULL on the first row."""
-    w = Window.partitionBy(*([keys] if isinstance(keys, str) else keys)).orderBy(order)
-    return df.withColumns({f"{c}{suffix}": F.lag(c).over(w) for c in cols})
-
-
 def window_average(df: DataFrame, window, col: str, out: str) -> DataFrame:
     """Mean of ``col`` over a caller-supplied window; NULL or NaN becomes 0."""
     return df.withColumn(out, F.avg(col).over(window)).fillna(0, subset=[out])

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom import params as P
-from headroom.functions.columns import compound_rate, growth_factor, months_to_reach, region_class, to_mega
+from headroom.functions.columns import compound_rate, growth_factor, months_to_reach, region_class, safe_div, to_mega
 from headroom.operators.filters import period_bounds
 
 
@@ -170,3 +170,53 @@ def regional_growth(growth: DataFrame, sites: DataFrame) -> DataFrame:
     return joined.groupBy("region").agg(
         F.max("down_grow_rate").alias("max_down_growth_rate"), F.max("up_grow_rate").alias("max_up_growth_rate")
     )
+
+
+def subscriber_movement(usage: DataFrame, sites: DataFrame, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    """Per hub and service: modems seen in the last 31 days, in the same days a year earlier, or in both.
+
+    A modem that changed hub departs from one and joins the other. Usage is
+    reduced to one row per host, service and modem before hubs are attached.
+    """
+    day = P.run_date(as_of)
+    now, before = (F.col("event_date_utc").between(*map(F.lit, period_bounds(day, period))) for period in (P.CURRENT_PERIOD, P.PRIOR_PERIOD))
+    service = F.when(F.col("state") == P.TV_STATE, "TV").when(F.col("state").isin(*P.INTERNET_STATES), "internet")
+    seen = usage.where((now | before) & F.col("state").isin(*P.KNOWN_STATES) & F.col("cm_mac_addr").isNotNull())
+    modems = seen.groupBy("cmts_host_name", service.alias("service"), "cm_mac_addr").agg(F.max(now).alias("now"), F.max(before).alias("before"))
+    hubs = sites.select(F.col("cmts_name").alias("cmts_host_name"), "phub").distinct()
+    modems = modems.join(hubs, "cmts_host_name").groupBy("phub", "service", "cm_mac_addr").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    return modems.groupBy("phub", "service").agg(
+        F.count_if("now").alias("modems_now"),
+        F.count_if("before").alias("modems_before"),
+        F.count_if(F.col("now") & F.col("before")).alias("kept"),
+        F.count_if(~F.col("before")).alias("joined"),
+        F.count_if(~F.col("now")).alias("departed"),
+    )
+
+
+def forecast_backtest(history: DataFrame, sites: DataFrame, base="2024-09-01", horizon: int = P.HORIZON) -> DataFrame:
+    """The internet forecast as of a past month against the load measured later, per hub and month.
+
+    Growth is the hub's monthly compound rate over the year before ``base``.
+    Only interfaces measured in both months count. Of repeated archive rows
+    the largest values count.
+    """
+    keys = ["cmts_host_name", "cmts_md_if_index"]
+    start = F.lit(P.as_date(base))
+    ahead = F.months_between("month", start).cast("int")
+    loads = history.where(F.col("month").between(F.add_months(start, -12), F.add_months(start, horizon))).dropna(subset=keys)
+    loads = loads.groupBy(*keys, ahead.alias("month")).agg(F.max("peak_down_bytes").alias("peak"), F.max("internet_ds_bps").alias("load"))
+    hubs = sites.select(F.col("cmts_name").alias("cmts_host_name"), "phub").distinct()
+    loads = loads.join(hubs, "cmts_host_name")
+
+    def peak(month: int) -> Column:
+        return F.round(to_mega(F.max(F.when(F.col("month") == month, F.col("peak")))), 2)
+
+    growth = loads.groupBy(F.col("phub").alias("hub")).agg(growth_factor(compound_rate(peak(0), peak(-12))).alias("factor"))
+    then = loads.where("month = 0 and load is not null").select("phub", *keys, F.col("load").alias("base_load"))
+    later = loads.where("month > 0 and load is not null").select(F.col("phub").alias("hub_later"), *keys, "month", "load")
+    met = later.join(then, keys).where(F.col("phub").eqNullSafe(F.col("hub_later")))
+    sums = met.groupBy("phub", "month").agg(F.count(F.lit(1)).alias("domains"), F.sum("base_load").alias("base_load"), F.sum("load").alias("load"))
+    rated = sums.join(growth, F.col("phub").eqNullSafe(F.col("hub")), "left")
+    forecast = rated.withColumns({"forecast_mbps": to_mega("base_load") * F.pow("factor", "month"), "measured_mbps": to_mega("load")})
+    return forecast.select("phub", "month", "domains", "forecast_mbps", "measured_mbps", (safe_div("forecast_mbps", "measured_mbps") - 1).alias("relative_error"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from headroom import params as P
 from headroom.functions.columns import host_region, is_known_state, md_label, utc_date
+from headroom.operators.aggregations import reporting_coverage, sort_descending
 from headroom.sources.sinks import write_version
 
 USAGE_COLUMNS = ["cmts_host_name", "cmts_md_if_index", "cm_mac_addr", "state", "event_date_utc", "start_time_utc", "down_bytes", "up_bytes"]
@@ -215,3 +216,19 @@ def subscriber_plan_check(plan: DataFrame, months: int = P.PLAN_MONTHS, min_rows
         (F.col("plan_rows") >= min_rows).alias("usable"),
     )
 
+
+
+def usage_feed_coverage(channel_util: DataFrame, usage: DataFrame) -> DataFrame:
+    """Per network interface: share of the days between its first and last capacity measurement with usage.
+
+    Interfaces without any usage have 0. Fullest coverage in days first.
+    """
+    keys = ["cmts_host_name", "cmts_md_if_index"]
+    network = F.col("cmts_host_name").startswith(P.NETWORK_HOST_PREFIX) & F.col("cmts_md_if_index").isNotNull()
+    measured = channel_util.where(network).groupBy(*keys).agg(F.min("date_key").alias("first_day"), F.max("date_key").alias("last_day"))
+    window = measured.agg(F.min("first_day").alias("first"), F.max("last_day").alias("last"))
+    recent = usage.where(F.col("event_date_utc").between(window.select("first").scalar(), window.select("last").scalar()))
+    days = recent.select(*keys, "event_date_utc").distinct().join(measured, keys)
+    span = F.datediff("last_day", "first_day") + 1
+    covered = reporting_coverage(days, keys, "event_date_utc", F.col("first_day"), F.col("last_day"), span, "usage_days")
+    return sort_descending(measured.join(covered, keys, "left").fillna(0, ["usage_days", "coverage"]), "usage_days")

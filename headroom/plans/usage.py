@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from headroom import params as P
 from headroom.functions.columns import domain_key, host_region, hourly_bytes_to_mbps, md_label, utc_hour
-from headroom.operators.aggregations import daily_peak, hourly_usage, weekly_peak
+from headroom.operators.aggregations import daily_peak, hourly_usage
 from headroom.operators.filters import trailing_week_filter
 from headroom.operators.windows import spread_state_peaks
 

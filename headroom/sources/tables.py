@@ -1,7 +1,7 @@
 """Readers for the raw inputs of the capacity forecast.
 
-The five inputs are Parquet tables under one folder (``<root>/<name>.parquet``
-or ``<root>/<name>/``), or catalog tables when no folder is given. Readers are
+The five inputs are Parquet tables under one folder (``<root>/<name>.parquet``,
+a file or a folder of files), or catalog tables when no folder is given. Readers are
 lazy: each job selects only the columns it needs, so Catalyst prunes the scan
 to those columns and pushes date predicates into the Parquet reader.
 """
@@ -19,6 +19,13 @@ TOPOLOGY = "segment_topology"
 SITES = "site_map"
 PLAN = "subscriber_forecast"
 
+# Further inputs, read only by the jobs that need them.
+UPSTREAM_UTIL = "upstream_util"
+SEGMENT_LOAD = "segment_load"
+LOAD_HISTORY = "load_history"
+CREWS = "crew_capacity"
+PRICES = "upgrade_cost"
+
 # Column types of the five inputs, as the feeds deliver them.
 SCHEMAS = {
     USAGE: "cmts_host_name string, cmts_md_if_index bigint, cm_mac_addr string, state string, "
@@ -54,11 +61,6 @@ def scan_table(spark: SparkSession, root: str | None, name: str, cols=None) -> D
     return df.select(*cols)
 
 
-def scan_distinct(spark: SparkSession, root: str | None, name: str, cols) -> DataFrame:
-    """Distinct combinations of ``cols`` of a table."""
-    return scan_table(spark, root, name, cols).distinct()
-
-
 @dataclass(frozen=True)
 class Inputs:
     """The five inputs of one forecast run, read lazily from a folder.
