@@ -136,7 +136,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     contested = kinds.where("kinds > 1").select(F.col("at.row").alias("_row"), F.struct("content", "at.start", "at.windows").alias("w"))
     wanted = contested.groupBy("_row").agg(F.collect_list("w").alias("wanted"))
-    texts = rows.join(wanted, rows["row"] == wanted["_row"], "left").select("text", "wanted")
+    # All columns of rows, so that one shuffle of the texts serves this join and the last one.
+    texts = rows.join(wanted, rows["row"] == wanted["_row"], "left").drop("_row")
     repeated = _repeated_windows(texts, length)
     marks = kinds.join(repeated, "content", "left").where("copies > 1 or places is not null")
     marks = marks.select("content", F.when(F.col("copies") == 1, F.col("places")).alias("places"))
