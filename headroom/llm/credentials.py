@@ -41,8 +41,13 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+# A private key goes on to its END line. Without one, to the end of its encryption headers and base64 lines, of which
+# the last may be short. Line breaks may be written as \n, and lines may be quoted. Possessive repeats keep the stack flat.
+BREAK = r"""(?:[\s>#"'+,]|\\[nr])*+"""
+KEY_TO_END = r"(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+KEY_LINES = rf"""(?:{BREAK}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{BREAK}[A-Za-z0-9+/]{{24,}}+=*+)*+(?:{BREAK}[A-Za-z0-9+/]++=*+(?![^\s\\"']|[\x20\t]+\S))?+"""
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{KEY_TO_END}|{KEY_LINES})"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("forge_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
