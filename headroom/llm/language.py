@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headroom.llm.columns import spare_name
 from headroom.llm.tables import read
 
 UNKNOWN = "und"
@@ -137,13 +136,13 @@ def predict_languages(docs: DataFrame, per_language: int = 2000, folds: int = 4,
     return docs.select("doc_id", "held_out", identify(F.col("text"), prototypes).alias("p")).select("doc_id", "held_out", "p.*")
 
 
-def drop_unidentified(docs: DataFrame, per_language: int = 2000, least_score: float = 0.01) -> DataFrame:
-    """``docs`` without texts that resemble no language: no letters, or a cosine below ``least_score``."""
-    prototypes = language_prototypes(docs, per_language)
-    found = spare_name(docs, "_language")
-    scored = docs.withColumn(found, identify(F.col("text"), prototypes))
-    known = (F.col(found)["lang_pred"] != UNKNOWN) & (F.col(found)["score"] >= least_score)
-    return scored.where(known).select(docs.columns)
+def drop_unidentified(docs: DataFrame) -> DataFrame:
+    """``docs`` without texts that are in no language: NULL, or without a letter of any script.
+
+    A low cosine is no reason to drop a text: one in a script that no labelled
+    text uses scores like noise, however well it is written.
+    """
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
