@@ -186,12 +186,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, max_distance: int = 3
 def drop_near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays. A row without doc_id counts as
-    the last of its group, so it stays only if no other row of the group has one.
+    Rows are known by id and text, so different texts that share a doc_id are
+    separate documents, and of rows equal in both one stays. A row without
+    doc_id counts as the last of its group, so it stays only if no other row of
+    the group has one.
     """
     number = spare_name(docs, "_number")
-    unnumbered = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
-    rows = docs.withColumn(number, F.coalesce("doc_id", unnumbered))
+    known_by = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    rows = docs.withColumn(number, known_by)
     groups = near_duplicate_groups(rows.select(F.col(number).alias("doc_id"), "text"), words, max_distance)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(number)).distinct()
     return rows.join(kept, number, "left_semi").dropDuplicates([number]).select(docs.columns)
