@@ -83,12 +83,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, group_rows: int =
     ``vectors`` needs ``vec_id`` and ``embedding``. Vectors that are NULL, all
     zero, or hold NULL or non-finite components take no part, nor do rows
     without vec_id; vectors of different lengths are never compared. A query
-    is not its own neighbour, and neither is a repeated row of its id. Equal
-    distances go to the smaller vec_id. Returns ``query_id``, ``rank`` (from
-    1), ``vec_id`` and ``score``.
+    is not its own neighbour. Rows that repeat a vec_id count once, with the
+    smallest of their vectors should these differ. Equal distances go to the
+    smaller vec_id. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
+    ``score``.
     """
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-    rows = rows.select("vec_id", "embedding", is_query.alias("asks"), F.size("embedding").alias("size"))
+    rows = rows.select("vec_id", "embedding", is_query.alias("asks"))
+    rows = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.max("asks").alias("asks")).withColumn("size", F.size("embedding"))
     groups, blocks = (max(1, -(-n // group_rows)) for n in rows.agg(F.count(F.lit(1)), F.count_if("asks")).first())
 
     def dealt(key: str, parts: int) -> Column:
@@ -98,7 +100,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, group_rows: int =
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
     members = rows.withColumn("part", dealt("vec_id", groups)).withColumn("block", every(blocks))
-    queries = rows.where("asks").select(F.col("vec_id").alias("query_id"), "embedding", "size").dropDuplicates(["query_id"])
+    queries = rows.where("asks").select(F.col("vec_id").alias("query_id"), "embedding", "size")
     queries = queries.withColumn("block", dealt("query_id", blocks)).withColumn("part", every(groups))
 
     def compare(asked: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
@@ -106,7 +108,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, group_rows: int =
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     pairs = queries.groupBy("size", "part", "block").cogroup(members.groupBy("size", "part", "block"))
-    found = pairs.applyInPandas(compare, "query_id long, vec_id long, score double").dropDuplicates(["query_id", "vec_id"])
+    found = pairs.applyInPandas(compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
