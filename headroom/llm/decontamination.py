@@ -27,7 +27,13 @@ from pyspark.sql import functions as F
 from headroom.llm.columns import spare_name
 from headroom.llm.tables import read
 
-WORD = re.compile(r"\w+")
+# Chinese, Japanese, Thai, Lao, Burmese and Khmer letters and vowel signs: written without spaces, each is a word of its own.
+UNSPACED = (
+    "\u3005-\u3007\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3105-\u312f\u31a0-\u31bf\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\uf900-\ufaff\uff66-\uff9f\U00020000-\U000323af\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ebd\u0ec0-\u0ece\u0edc-\u0edf"
+    "\u1000-\u103f\u1050-\u108f\u109a-\u109d\ua9e0-\ua9ef\ua9fa-\ua9fe\uaa60-\uaa7f\u1780-\u17d3\u17d7\u17dc\u17dd"
+)
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 WALKS = 8  # embeddings of each window
 TABLES = 24  # signatures from each embedding
 PLACES = 3  # places sampled for a signature
@@ -181,7 +187,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
 
     An item counts as held when some run of the document's words (case and
     punctuation aside) can be turned into it with at most ``1 - similarity``
-    of its length in word edits. NULL and empty texts, and items of fewer
+    of its length in word edits. In scripts written without spaces each
+    character is a word. NULL and empty texts, and items of fewer
     than two words, match nothing; repeated rows each count. The benchmark is
     held in memory in slices of about ``slice_chars`` characters, with one
     pass over the documents for each. Returns ``doc_id``, ``item_id``,
