@@ -72,16 +72,16 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
 def language_prototypes(docs: DataFrame, per_language: int = 2000) -> dict[str, np.ndarray]:
     """Unit-length prototype vector of each non-NULL ``lang`` in ``docs``.
 
-    Each prototype bundles about ``per_language`` texts, picked by a hash of
-    their content, so what is fitted and collected stays bounded: one vector
+    Each prototype bundles about ``per_language`` distinct texts, picked by a
+    hash of their content, so copies carry no weight and what is fitted and collected stays bounded: one vector
     per language and fitting task.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    sizes = {r.lang: r.texts for r in known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not sizes:
         return {}
     share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(per_language / n)) for lang, n in sizes.items()])
-    sample = known.select("lang", "text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30) < share)
+    sample = known.select("lang", "text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30) < share).distinct()
 
     def bundle(batches):
         sums: dict[str, np.ndarray] = {}
