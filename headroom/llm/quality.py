@@ -9,6 +9,7 @@ of documents descends all trees with a few numpy gathers.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,8 +35,8 @@ def statistics(text: str | None) -> list[float]:
     upper, lower, digit = counts[65:91].sum(), counts[97:123].sum(), counts[48:58].sum()
     space, other = counts[32] + counts[9:14].sum(), counts[128:].sum()
     words, lines = raw.split(), raw.split(b"\n")
-    distinct = set(words)
-    top = max(map(words.count, sorted(distinct, key=len)[:3]), default=0) if len(distinct) < 4 else 0
+    distinct = Counter(words)
+    top = max(distinct.values(), default=0)
     edges = sum(w[-1] in b"!#$%&*|<>=~^" for w in words)
     return [
         np.log1p(n), upper / n, lower / n, digit / n, space / n, counts[10] / n,
