@@ -127,8 +127,9 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     A notice is held where a window has at least ``containment`` of its
     shingles, case and punctuation aside; of several places the best, then
     the first, is given. Notices under five words are held where the text has
-    exactly these words in a row. NULL texts hold none, and a repeated doc_id
-    counts once. ``notices`` has the wordings by licence, by default all known.
+    exactly these words in a row. ``word`` is the number, from 0, of the first
+    word that text and notice share. NULL texts hold none. Rows with the same
+    ``doc_id``, or with none, are reported together. ``notices`` has the wordings by licence, by default all known.
     """
     wordings = [(name, notice_words(n)) for name, some in (all_notices() if notices is None else notices).items() for n in some]
     short, long = ([w for w in wordings if (len(w[1]) < SHINGLE) == under] for under in (True, False))
@@ -162,17 +163,19 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     near = F.slice("hashes", F.greatest(F.col("start") - F.ceil(F.col("size") / 4).cast("int"), F.lit(1)), F.col("size") + 2 * F.ceil(F.col("size") / 4).cast("int"))
     cut = cut.select("doc_id", "size", "start", near.alias("near"), F.slice("hashes", F.col("start"), F.col("size")).alias("window"))
     keyed = cut.select("doc_id", "size", "start", "near", F.inline(band_keys(F.col("window"))))
-    met = keyed.join(known, ["size", "band", "key"])
-    share = F.size(F.array_intersect("parts", "near")) / F.size(F.array_distinct("parts"))
-    held = met.select("doc_id", "license", "start", "size", share.alias("containment")).where(F.col("containment") >= containment)
-    best = held.groupBy("doc_id", "license").agg(F.max(F.struct("containment", (-F.col("start")).alias("start"), "size")).alias("best"))
+    # The notices came with the call, so they are small; the windows are many and stay where they are.
+    met = keyed.join(F.broadcast(known), ["size", "band", "key"]).withColumn("shared", F.array_intersect("near", "parts"))
+    met = met.withColumn("containment", F.size("shared") / F.size(F.array_distinct("parts"))).where(F.col("containment") >= containment)
+    before = F.greatest(F.col("start") - F.ceil(F.col("size") / 4).cast("int"), F.lit(1)) - 1
+    held = met.select("doc_id", "license", "start", "size", "containment", (before + F.array_position("near", F.col("shared")[0])).cast("int").alias("first"))
+    best = held.groupBy("doc_id", "license").agg(F.max(F.struct("containment", (-F.col("start")).alias("start"), "size", "first")).alias("best"))
     # Notices that differ in a word meet at the same place; the one that fits best is meant.
     fits = best.groupBy("doc_id").agg(F.collect_list(F.struct("license", "best.*")).alias("fits"))
 
     def meant(one: Column) -> Column:
         return ~F.exists("fits", lambda other: (other["containment"] > one["containment"]) & (F.abs(other["start"] - one["start"]) < F.least(one["size"], other["size"]) + SHINGLE))
 
-    found = fits.select("doc_id", F.inline(F.filter("fits", meant))).select("doc_id", "license", "containment", (-F.col("start") - 1).alias("word"))
+    found = fits.select("doc_id", F.inline(F.filter("fits", meant))).select("doc_id", "license", "containment", (F.col("first") - 1).alias("word"))
     both = found.unionByName(exact).groupBy("doc_id", "license").agg(F.max(F.struct("containment", (-F.col("word")).alias("word"))).alias("best"))
     return both.select("doc_id", "license", "best.containment", (-F.col("best.word")).alias("word"))
 
