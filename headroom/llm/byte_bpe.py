@@ -18,10 +18,11 @@ import heapq
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,8 +33,9 @@ from headroom.llm.tables import read
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLOTS = 1 << 14
+TEXTS = 200  # texts whose ids are handed back at once
 LONGEST = 64  # characters of a remembered piece
-MEMORY = 500_000  # pieces that a Python worker remembers
+MEMORY = 120_000  # pieces that a Python worker remembers, some 30 MB
 
 # The split pattern in the standard library's faster terms. They mean the same unless a text holds
 # numerals that are not decimal digits, or the four control characters that only Python calls white space.
@@ -167,10 +169,13 @@ def encode(docs: DataFrame, ranks_path: str, dictionary: int = 20_000) -> DataFr
     ranks = load_ranks(ranks_path)
     known = docs.sparkSession.sparkContext.broadcast(Pieces(ranks, common_pieces(docs, ranks, dictionary)))
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        packed = (b"".join(map(known.value.__getitem__, split(text or ""))) for text in texts)
-        return pd.Series([np.frombuffer(p, np.int32) for p in packed])
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS):
+                packed = [b"".join(map(known.value.__getitem__, split(text.as_py() or ""))) for text in batch.slice(start, TEXTS)]
+                ends = np.cumsum([0, *map(len, packed)]) // 4
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(packed), np.int32))
 
     return docs.withColumn("ids", ids("text"))
 

@@ -22,7 +22,7 @@ from headroom.llm.columns import spare_name
 from headroom.llm.tables import checkpointed, read
 
 PARTITIONS = 1 << 16  # rows of the matrix at most; a table with more partitions has them merged
-SLICE = 200_000  # rows of a shard that one task puts in order, about
+SLICE = 10_000  # rows of a shard that one task puts in order, about
 REACH = 12.0  # standard deviations around the mean that a draw looks at
 
 

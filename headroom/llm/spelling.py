@@ -20,6 +20,7 @@ from headroom.llm.tables import checkpointed
 RUN = r"[A-Za-zÀ-ÿ]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PREFIX = 3  # letter pairs: one edit breaks at most two of them
+COPIES = 64  # of each pair's frequency
 LIST = 5_000  # words of one pair, place and length that meet in one task
 
 
@@ -42,8 +43,11 @@ def with_grams(vocabulary: DataFrame) -> DataFrame:
     """``word`` and ``n`` with the word's ``grams``: its letter pairs, rarest first, as structs of frequency, pair and place."""
     pairs = vocabulary.select("word", "n", F.explode(F.sequence(F.lit(1), F.length("word") - 1)).alias("at"))
     pairs = pairs.withColumn("gram", F.substring("word", F.col("at"), F.lit(2)))
+    # A few letter pairs are in most words, so each frequency is handed out in several copies.
     frequency = pairs.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    rated = pairs.join(frequency, "gram").groupBy("word", "n")
+    frequency = frequency.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    pairs = pairs.withColumn("copy", F.pmod(F.xxhash64("word"), F.lit(COPIES)).cast("int"))
+    rated = pairs.join(frequency, ["gram", "copy"]).groupBy("word", "n")
     return rated.agg(F.array_sort(F.collect_list(F.struct("df", "gram", "at"))).alias("grams"))
 
 
