@@ -117,7 +117,7 @@ def network_share(totals: DataFrame, col: str = "total_subs", out: str = "total_
     tasks as a value: no driver round trip and no join.
     """
     grand = totals.agg(F.sum(col)).scalar()
-    return totals.withColumn(out, F.round(F.try_divide(F.col(col), grand) * F.lit(100.0), 3))
+    return totals.withColumn(out, F.round(F.try_divide(F.lit(100.0) * F.col(col), grand), 3))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -1,25 +1,14 @@
-"""Exact grouped percentile of an integer column, without holding a group in one task.
+"""Exact grouped percentile of a column, without holding a group in one task.
 
 Spark's built-in ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so a group that carries a large share of the rows must
-fit in one task's memory. This operator finds the two values around the
-percentile position by *radix selection* instead, in three passes over the
-values:
-
-1. Count the values of each group per top slice of bits (``x >> 40``). The
-   running count over the slices gives the group's size ``n``, the two
-   target ranks around position ``p * (n - 1)`` and the slice holding each.
-2. Among the values in a chosen slice, count per next slice (``x >> 20``)
-   and pick the sub-slice holding each target rank.
-3. Among the values in the chosen sub-slice, count per value and pick the
-   value at each target rank.
-
-Each pass is a ``groupBy().count()`` with partial aggregation (a hot group is
-reduced inside each task before it moves) plus a running count over at most
-2^23 slices per group; the values of a group never sit in one task. The
-targets (one row per group) meet the values through a join the planner sizes
-at run time. The result equals ``percentile``: linear interpolation
-``(hi - pos) * lower + (pos - lo) * higher`` between the two ranks.
+fit in one task's memory. Here the rows are counted once per group and value.
+These counts are all that later steps read: they are sorted into slices cut
+from the data's own range, and stored. A running total over the slices of a
+group, of which there are no more than tasks, tells in which slice the wanted
+ranks lie, and only these slices are counted through value by value. The
+result equals ``percentile``: linear interpolation between the two values
+around position ``p * (n - 1)``.
 """
 
 from __future__ import annotations
@@ -27,95 +16,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bits dropped at each pass: slices of 2^40, then 2^20, then single values.
-SHIFTS = (40, 20, 0)
-
+from headroom.sources.sinks import working_table
 
-def _null_safe(left: DataFrame, right: DataFrame, pairs):
-    cond = None
-    for lk, rk in pairs:
-        c = left[lk].eqNullSafe(right[rk])
-        cond = c if cond is None else cond & c
-    return cond
 
+def value_counts(df: DataFrame, keys, col: str) -> DataFrame:
+    """Number of rows ``count`` of each non-NULL value of ``col`` in each group; NULL keys form their own group."""
+    return df.where(F.col(col).isNotNull()).groupBy(*keys, col).count()
 
-def _slice(x, shift: int):
-    return F.call_function("shiftright", x, F.lit(shift)) if shift else x
-
-
-def exact_percentile(df: DataFrame, keys, col: str, p: float, out: str = "percentile") -> DataFrame:
-    """Exact percentile of integer ``col`` per group: one row per group with a non-NULL value.
 
-    NULL keys form their own group.
-    """
+def percentile_of_counts(counts: DataFrame, keys, col: str, p: float, out: str = "percentile") -> DataFrame:
+    """Exact percentile of the values that ``value_counts`` counted: one row per group."""
     if not 0.0 <= p <= 1.0:
         raise ValueError("percentile must lie in [0, 1]")
     keys = list(keys)
-    gk = [f"__g{i}" for i in range(len(keys))]
-    vals = df.where(F.col(col).isNotNull()).select(
-        *[F.col(k).alias(g) for k, g in zip(keys, gk)], F.col(col).cast("long").alias("__x")
-    )
-    x = F.col("__x")
+    group = [f"__g{i}" for i in range(len(keys))]
+    rows = counts.select(*[F.col(k).alias(g) for k, g in zip(keys, group)], F.col(col).alias("__x"), F.col("count").alias("__c"))
+    rows = working_table(rows.repartitionByRange(*group, "__x").withColumn("__slice", F.spark_partition_id()), "value_slices")
+
+    slices = rows.groupBy(*group, "__slice").agg(F.sum("__c").alias("__in_slice"))
+    whole = Window.partitionBy(*group)
+    up_to = whole.orderBy("__slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slices = slices.withColumn("__before", F.sum("__in_slice").over(up_to) - F.col("__in_slice"))
+    slices = slices.withColumn("__at", F.lit(float(p)) * (F.sum("__in_slice").over(whole) - 1).cast("double"))
+
+    def holds(before: str, count: str):
+        """Whether one of the two ranks around the position is among these rows."""
+        return (F.col(before) <= F.ceil("__at")) & (F.floor("__at") < F.col(before) + F.col(count))
+
+    chosen = slices.where(holds("__before", "__in_slice")).select(*[F.col(g).alias(f"{g}s") for g in group], F.col("__slice").alias("__s"), "__before", "__at")
+    same = rows["__slice"] == chosen["__s"]
+    for g in group:
+        same = same & rows[g].eqNullSafe(chosen[f"{g}s"])
+    within = Window.partitionBy(*group, "__slice").orderBy("__x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = rows.join(chosen, same).withColumn("__first", F.col("__before") + F.sum("__c").over(within) - F.col("__c"))
+    # The lower of the values left is the one at the rank below the position, the higher the one above.
+    ends = ranked.where(holds("__first", "__c")).groupBy(*group).agg(F.min("__x").cast("double").alias("lo"), F.max("__x").cast("double").alias("hi"), F.first("__at").alias("at"))
+    between = (F.ceil("at") - F.col("at")) * F.col("lo") + (F.col("at") - F.floor("at")) * F.col("hi")
+    return ends.select(*[F.col(g).alias(k) for g, k in zip(group, keys)], F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(between).alias(out))
 
-    # Pass 1: counts per top slice; the running count gives n, the ranks and their slices.
-    hist = vals.groupBy(*gk, _slice(x, SHIFTS[0]).alias("__b")).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(*gk).orderBy("__b")
-    hist = hist.withColumns(
-        {
-            "__cum": F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "__n": F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-    pos = F.lit(float(p)) * (F.col("__n") - F.lit(1)).cast("double")
-    hist = hist.withColumns({"__pos": pos, "__lo": F.floor(pos).cast("long"), "__hi": F.ceil(pos).cast("long")})
-    targets = _pick(hist, gk, carry=["__pos", "__lo", "__hi"])
 
-    # Passes 2 and 3: counts per finer slice among the values of the chosen slices.
-    # The target columns depend on the group only, so they ride along as grouping
-    # keys of each pass instead of being joined back: the plan stays linear.
-    target_cols = ["__pos", "__lo", "__hi", "__p_lo", "__p_hi", "__r_lo", "__r_hi"]
-    for prev, shift in zip(SHIFTS, SHIFTS[1:]):
-        t = targets.select(*[F.col(g).alias(f"{g}t") for g in gk], *target_cols)
-        joined = vals.join(t, _null_safe(vals, t, [(g, f"{g}t") for g in gk]), "inner")
-        top = _slice(x, prev)
-        joined = joined.where((top == F.col("__p_lo")) | (top == F.col("__p_hi"))).select(
-            *gk, *target_cols, top.alias("__prefix"), _slice(x, shift).alias("__b")
-        )
-        hist = joined.groupBy(*gk, *target_cols, "__prefix", "__b").agg(F.count(F.lit(1)).alias("__c"))
-        w = Window.partitionBy(*gk, "__prefix").orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        hist = hist.withColumn("__cum", F.sum("__c").over(w))
-        targets = _pick(hist, gk, carry=["__pos", "__lo", "__hi"], prefixed=True)
-
-    lower = F.col("__p_lo").cast("double")
-    higher = F.col("__p_hi").cast("double")
-    interp = (F.col("__hi").cast("double") - F.col("__pos")) * lower + (
-        F.col("__pos") - F.col("__lo").cast("double")
-    ) * higher
-    value = F.when((F.col("__hi") == F.col("__lo")) | (F.col("__p_lo") == F.col("__p_hi")), lower).otherwise(interp)
-    return targets.select(*[F.col(g).alias(k) for k, g in zip(keys, gk)], value.alias(out))
-
-
-def _pick(hist: DataFrame, gk, carry, prefixed: bool = False) -> DataFrame:
-    """One row per group: the slice holding each target rank and the rank left within it.
-
-    In the first pass the ranks are ``__lo`` and ``__hi``; later passes look
-    for ``__r_lo`` and ``__r_hi`` inside the slices ``__p_lo`` and ``__p_hi``
-    the previous pass chose.
-    """
-    before = F.col("__cum") - F.col("__c")
-    if prefixed:
-        r_lo, r_hi = F.col("__r_lo"), F.col("__r_hi")
-        in_lo = (F.col("__prefix") == F.col("__p_lo")) & (before <= r_lo) & (r_lo < F.col("__cum"))
-        in_hi = (F.col("__prefix") == F.col("__p_hi")) & (before <= r_hi) & (r_hi < F.col("__cum"))
-    else:
-        r_lo, r_hi = F.col("__lo"), F.col("__hi")
-        in_lo = (before <= r_lo) & (r_lo < F.col("__cum"))
-        in_hi = (before <= r_hi) & (r_hi < F.col("__cum"))
-    chosen = hist.where(in_lo | in_hi)
-    return chosen.groupBy(*gk).agg(
-        *[F.first(c).alias(c) for c in carry],
-        F.max(F.when(in_lo, F.col("__b"))).alias("__p_lo"),
-        F.max(F.when(in_hi, F.col("__b"))).alias("__p_hi"),
-        F.max(F.when(in_lo, r_lo - before)).alias("__r_lo"),
-        F.max(F.when(in_hi, r_hi - before)).alias("__r_hi"),
-    )
+def exact_percentile(df: DataFrame, keys, col: str, p: float, out: str = "percentile") -> DataFrame:
+    """Exact percentile of ``col`` per group: one row per group with a non-NULL value; ``df`` is read once."""
+    keys = list(keys)
+    return percentile_of_counts(value_counts(df, keys, col), keys, col, p, out)

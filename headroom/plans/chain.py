@@ -16,7 +16,7 @@ from headroom.plans import forecast as FC
 from headroom.plans import growth as G
 from headroom.plans import throughput as T
 from headroom.plans import usage as U
-from headroom.sources.sinks import new_token, replace_table, shared_root
+from headroom.sources.sinks import working_table
 from headroom.sources.tables import Inputs
 
 # Stage tables in dependency order.
@@ -67,7 +67,7 @@ class ForecastChain:
         if name not in self._tables:
             df = self.build(name)
             if name in SHARED:
-                df = replace_table(df, shared_root(df.sparkSession, "headroom", "_work", new_token(), name))
+                df = working_table(df, name)
             self._tables[name] = df
         return self._tables[name]
 

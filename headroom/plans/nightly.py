@@ -16,13 +16,13 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from headroom import __version__
 from headroom import params as P
 from headroom.plans.capacity import capacity_history
 from headroom.plans.chain import STAGES, WORKING, ForecastChain
-from headroom.sources.sinks import append_record, published, read_records, write_version
+from headroom.plans.dated import refresh_dates
+from headroom.sources.sinks import append_record, read_records, write_version
 from headroom.sources.tables import SCHEMAS, Inputs, table_path
 
 
@@ -74,43 +74,16 @@ def nightly_capacity_run(spark: SparkSession, data_dir: str | None, out_root: st
     return chain["upgrade_forecast"]
 
 
-def _newest_days(spark: SparkSession, out_path: str) -> DataFrame | None:
-    """The newest published version of each day of the backfill: ``snapshot_date``, ``version``."""
-    log = published(spark, out_path)
-    if log is None:
-        return None
-    days = log.select("token", F.explode(F.from_json("info", "days array<date>")["days"]).alias("snapshot_date"))
-    return days.groupBy("snapshot_date").agg(F.max("token").alias("version"))
-
-
 def capacity_history_backfill(
     spark: SparkSession, data_dir: str | None, out_path: str, first=None, last=None, redo: bool = False, days_per_write: int = 7
 ) -> DataFrame:
     """Write the capacity snapshot of every day in ``[first, last]``, one partition per snapshot date.
 
     Days are written and published in groups of ``days_per_write``, so a
-    restart redoes one group at most. Only days not yet written are computed
-    unless ``redo`` is set; a day written again replaces its earlier rows.
-    Returns the days of the range; none if no day has capacity rows.
+    restart redoes one group at most. Only days that are missing, or whose
+    inputs have changed since they were written, are computed, unless ``redo``
+    is set. Returns the days of the range; none if no day has capacity rows.
     """
     inputs = Inputs(spark, data_dir)
-    history = capacity_history(inputs.channel_util, inputs.topology, first, last)
-    low = F.lit(True) if first is None else F.col("snapshot_date") >= F.lit(P.as_date(first))
-    high = F.lit(True) if last is None else F.col("snapshot_date") <= F.lit(P.as_date(last))
-    days = inputs.channel_util.select(F.col("date_key").alias("snapshot_date")).where(low & high).distinct()
-    newest = _newest_days(spark, out_path)
-    if newest is not None and not redo:
-        days = days.join(newest, "snapshot_date", "left_anti")
-    todo = [r.snapshot_date for r in days.orderBy("snapshot_date").collect()]
-    for start in range(0, len(todo), days_per_write):
-        part = todo[start : start + days_per_write]
-        # Both tables are filtered by the listed days, which prunes their files.
-        channels = inputs.channel_util.where(F.col("date_key").isin(part))
-        topology = inputs.topology.where(F.col("received_date").isin(part))
-        write_version(capacity_history(channels, topology), out_path, partition_by="snapshot_date", days=[str(d) for d in part])
-    newest = _newest_days(spark, out_path)
-    if newest is None:
-        return spark.createDataFrame([], history.schema)
-    schema = StructType([*history.schema.fields, StructField("version", StringType())])
-    rows = spark.read.schema(schema).parquet(out_path)
-    return rows.join(newest, ["snapshot_date", "version"], "left_semi").where(low & high).select(history.columns)
+    sources = [(inputs.channel_util, "date_key"), (inputs.topology, "received_date")]
+    return refresh_dates(out_path, sources, capacity_history, "snapshot_date", first, last, redo, days_per_write)

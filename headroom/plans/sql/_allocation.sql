@@ -11,7 +11,7 @@ WITH g AS (
 ),
 s AS (
     SELECT *,
-           CAST(round(CAST(CAST(total_subs / NULLIF((SELECT SUM(total_subs) FROM g), 0) * 100 AS VARCHAR) AS DECIMAL(38, 20)), 3) AS DOUBLE) AS share
+           CAST(round(CAST(CAST(100 * total_subs / NULLIF((SELECT SUM(total_subs) FROM g), 0) AS VARCHAR) AS DECIMAL(38, 20)), 3) AS DOUBLE) AS share
     FROM g
 ),
 plan AS (

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from headroom import params as P
 from headroom.functions.columns import domain_key, host_region, hourly_bytes_to_mbps, md_label
 from headroom.operators.filters import trailing_week_filter
-from headroom.operators.percentile import exact_percentile
+from headroom.operators.percentile import percentile_of_counts
+from headroom.sources.sinks import working_table
 
 TV_COLUMNS = ["xref", "cmts_host_name", "mac_domain", "region"]
 
@@ -34,8 +35,12 @@ def tv_throughput_p95(usage: DataFrame, as_of=P.DEFAULT_AS_OF, p: float = 0.95)
     """
     week = _tv_week(usage, as_of)
     keys = ["cmts_host_name", "mac_domain"]
-    pct = exact_percentile(week, keys, "down_bytes", p, out="p95_bytes")
-    devices = week.groupBy(*keys).agg(F.count_distinct("cm_mac_addr").alias("iptv_distinct_device"))
+    # One pass over the usage gives both the rows of each byte count and the modems of each label.
+    sets = [[*keys, "down_bytes"], [*keys, "cm_mac_addr"]]
+    counts = week.groupingSets(sets, *keys, "down_bytes", "cm_mac_addr").agg(F.grouping("down_bytes").alias("of_modem"), F.count(F.lit(1)).alias("count"))
+    counts = working_table(counts, "tv_value_counts")
+    devices = counts.where("of_modem = 1").groupBy(*keys).agg(F.count("cm_mac_addr").alias("iptv_distinct_device"))
+    pct = percentile_of_counts(counts.where("of_modem = 0 and down_bytes is not null"), keys, "down_bytes", p, out="p95_bytes")
     joined = devices.join(pct, [devices[k].eqNullSafe(pct[k]) for k in keys], "left").select(
         devices["cmts_host_name"], devices["mac_domain"], "iptv_distinct_device", "p95_bytes"
     )

@@ -136,6 +136,14 @@ def replace_table(df: DataFrame, path: str, partition_by=None, name: str | None
     return out
 
 
+def working_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and read back from a new folder in the shared location."""
+    spark = df.sparkSession
+    folder = shared_root(spark, "headroom", "_work", new_token(), name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def append_rows(df: DataFrame, path: str, partition_by) -> None:
     """Append ``df`` to the partitioned folder at ``path`` (new files only)."""
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
