@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from headroom import __version__
 from headroom import params as P
+from headroom.operators.aggregations import daily_peak
 from headroom.plans import baseline as B
 from headroom.plans import capacity as C
 from headroom.plans import forecast as FC
@@ -41,7 +42,11 @@ def _in(spark: SparkSession, data_dir: str) -> Inputs:
 
 
 def _chain(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, rate: str = "hub") -> ForecastChain:
-    return ForecastChain(_in(spark, data_dir), as_of, rate)
+    return ForecastChain(_in(spark, data_dir), as_of, rate, rollup=_out(spark, "hourly_usage", data_dir))
+
+
+def _hourly(spark: SparkSession, data_dir: str, first=None, last=None) -> DataFrame:
+    return U.hourly_rollup(_in(spark, data_dir).usage, _out(spark, "hourly_usage", data_dir), first, last)
 
 
 def _out(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -266,15 +271,17 @@ def hub_capacity_summary(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_
 
 
 def hourly_md_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.hourly_md_usage(_in(spark, data_dir).usage)
+    return _hourly(spark, data_dir)
 
 
 def daily_md_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.daily_md_peaks(_in(spark, data_dir).usage)
+    return daily_peak(_hourly(spark, data_dir))
 
 
 def weekly_peak_trend(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, weeks: int = 4) -> DataFrame:
-    return U.weekly_peak_trend(_in(spark, data_dir).usage, as_of, weeks)
+    ends = U.week_ends(as_of, weeks)
+    hourly = _hourly(spark, data_dir, P.trailing_week_dates(ends[-1])[0], P.trailing_week_dates(ends[0])[1])
+    return U.weekly_peak_trend(hourly, ends)
 
 
 def busy_hour_profile(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
@@ -290,7 +297,7 @@ def distinct_modems_approx(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_A
 
 
 def usage_percentiles_approx(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
-    return U.usage_percentiles_approx(_in(spark, data_dir).usage, as_of)
+    return U.usage_percentiles_approx(_in(spark, data_dir).usage, _out(spark, "byte_sketches", data_dir), as_of)
 
 
 def tv_throughput_p95_approx(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:

@@ -163,13 +163,18 @@ def max_usage(df: DataFrame, cols, keys, outs=None) -> DataFrame:
 def reporting_coverage(df: DataFrame, keys, date_col: str, start, end, span, count_out: str = "reporting_days", share_out: str = "coverage") -> DataFrame:
     """Distinct reporting dates per key within ``[start, end]`` and that count over ``span`` days.
 
+    Each key has a bitmap of days, one 64-bit number for every 64 days, which
+    partial results merge by OR: no distinct count and no row for each day.
     The bounds and the span are values, or columns if each key has its own.
     Sorted by the count, most regular first.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     first, last = (day if isinstance(day, Column) else F.lit(P.as_date(day)) for day in (start, end))
     days = span if isinstance(span, Column) else F.lit(span)
-    counted = df.where(F.col(date_col).between(first, last)).groupBy(*keys).agg(F.count_distinct(date_col).alias(count_out), F.max(days).alias("__span"))
+    day = F.unix_date(F.col(date_col).cast("date"))
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(64)).cast("int")))
+    maps = df.where(F.col(date_col).between(first, last)).groupBy(*keys, F.floor(day / 64).alias("__days")).agg(bits.alias("__bits"), F.max(days).alias("__span"))
+    counted = maps.groupBy(*keys).agg(F.sum(F.bit_count("__bits")).alias(count_out), F.max("__span").alias("__span"))
     return sort_descending(counted.withColumn(share_out, safe_div(count_out, "__span")).drop("__span"), count_out)
 
 

@@ -50,13 +50,15 @@ class ForecastChain:
     The stages in ``SHARED`` are written once, as a working table in the
     session's shared folder, when another stage first reads them, so later
     stages and their subqueries start from a small table instead of running
-    the usage aggregations again.
+    the usage aggregations again. With ``rollup``, the folder of the hourly
+    rollup, the week's peaks are read from there.
     """
 
-    def __init__(self, inputs: Inputs, as_of=P.DEFAULT_AS_OF, rate: str = "hub"):
+    def __init__(self, inputs: Inputs, as_of=P.DEFAULT_AS_OF, rate: str = "hub", rollup: str | None = None):
         self.inputs = inputs
         self.as_of = P.as_timestamp(as_of)
         self.rate = rate
+        self.rollup = rollup
         self._tables: dict[str, DataFrame] = {}
 
     def set(self, name: str, df: DataFrame) -> None:
@@ -77,6 +79,8 @@ class ForecastChain:
         if name == "capacity_snapshot":
             return C.capacity_snapshot(i.channel_util, i.topology, self.as_of)
         if name == "weekly_usage_peaks":
+            if self.rollup:
+                return U.weekly_peaks(U.hourly_rollup(i.usage, self.rollup, *P.trailing_week_dates(self.as_of)))
             return U.weekly_usage_peaks(i.usage, self.as_of)
         if name == "tv_throughput_p95":
             return T.tv_throughput_p95(i.usage, self.as_of)

@@ -51,7 +51,7 @@ def nightly_capacity_run(spark: SparkSession, data_dir: str | None, out_root: st
     Tables land in ``<out_root>/<stage>`` (read the current version with
     ``headroom.sources.sinks.read_table``); returns the upgrade plan.
     """
-    chain = ForecastChain(Inputs(spark, data_dir), as_of, rate)
+    chain = ForecastChain(Inputs(spark, data_dir), as_of, rate, rollup=f"{out_root.rstrip('/')}/_work/hourly_usage")
     state = input_state(spark, data_dir)
     run = json.dumps({"inputs": state, "as_of": chain.as_of.isoformat(), "rate": rate, "version": __version__}, sort_keys=True)
     done_log = f"{out_root.rstrip('/')}/_done"

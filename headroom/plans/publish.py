@@ -14,19 +14,27 @@ from headroom.sources.sinks import new_token, replace_table, write_version
 def publish_table(df: DataFrame, database: str, name: str, path: str) -> DataFrame:
     """Make ``df`` the catalog table ``database.name``, with its rows in a new version under ``path``.
 
-    A table or view of that name gives way in full. No data file is removed:
-    the version that an earlier publication pointed to stays where it is, and
-    a table whose files the catalog itself manages is kept under the same
-    name with a time stamp behind it.
+    A table that has the same columns is pointed at the new version in one
+    step of the catalog, so readers always find it, with the old rows or the
+    new ones. Anything else of that name gives way in full. No data file is
+    removed: earlier versions, and the files of a table that was managed by
+    the catalog, stay where they are.
     """
     spark, table = df.sparkSession, f"`{database}`.`{name}`"
     folder = write_version(df, path)
     if spark.catalog.tableExists(table):
         kind = spark.catalog.getTable(table).tableType
+        written = spark.read.parquet(folder)
+        if kind == "EXTERNAL" and spark.table(table).dtypes == written.dtypes:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(table)
+            return spark.table(table)
         if kind == "MANAGED":
-            spark.sql(f"ALTER TABLE {table} RENAME TO `{database}`.`{name}_{new_token().replace('-', '_').lower()}`")
-        else:
-            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
+            # Dropping a managed table removes the folder that it points to, so it first gets one of our own.
+            own = f"{path}/_dropped-{new_token()}"
+            written.limit(0).write.parquet(own)
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{own}'")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
     spark.catalog.createTable(table, path=folder, source="parquet")
     return spark.table(table)
 

@@ -18,9 +18,12 @@ from headroom.functions.columns import domain_key, host_region, hourly_bytes_to_
 from headroom.operators.aggregations import daily_peak, hourly_usage
 from headroom.operators.filters import trailing_week_filter
 from headroom.operators.windows import spread_state_peaks
+from headroom.plans.dated import refresh_dates
 
 USAGE_COLUMNS = ["cmts_host_name", "cmts_md_if_index", "cm_mac_addr", "state", "event_date_utc", "start_time_utc", "down_bytes", "up_bytes"]
 
+SKETCH_SIZE = 1000  # values that a quantile sketch keeps at its top level
+
 WEEKLY_COLUMNS = [
     "region",
     "cmts_host_name",
@@ -44,6 +47,17 @@ def hourly_md_usage(usage: DataFrame, states=P.KNOWN_STATES) -> DataFrame:
     return hourly_usage(kept)
 
 
+def hourly_rollup(usage: DataFrame, path: str, first=None, last=None) -> DataFrame:
+    """``hourly_md_usage`` of the dates in ``[first, last]`` from a table kept by date at ``path``.
+
+    Only dates whose usage rows have changed since they were written are
+    aggregated again, so a late day costs one partition. All reports on hourly
+    peaks read this table instead of the usage feed.
+    """
+    sources = [(usage.select(*USAGE_COLUMNS), "event_date_utc")]
+    return refresh_dates(path, sources, hourly_md_usage, "event_date_utc", first, last)
+
+
 def daily_md_peaks(usage: DataFrame, states=P.KNOWN_STATES) -> DataFrame:
     """Busiest-hour throughput and modems per host, MAC domain label, state and day."""
     return daily_peak(hourly_md_usage(usage, states))
@@ -74,31 +88,29 @@ def weekly_usage_peaks(usage: DataFrame, as_of=P.DEFAULT_AS_OF, per_modem_down_s
     measure divides *upstream* Mbps by modems unless ``per_modem_down_source``
     is ``"down"``, matching how the model has always computed it.
     """
-    week = trailing_week_filter(usage.select(*USAGE_COLUMNS), as_of)
-    weekly = _weekly(hourly_usage(week), per_modem_down_source)
+    return weekly_peaks(hourly_usage(trailing_week_filter(usage.select(*USAGE_COLUMNS), as_of)), per_modem_down_source)
+
+
+def weekly_peaks(hourly: DataFrame, per_modem_down_source: str = "up") -> DataFrame:
+    """``weekly_usage_peaks`` from the week's hourly rows."""
+    weekly = _weekly(hourly, per_modem_down_source)
     spread = spread_state_peaks(weekly)
     return spread.withColumns(
         {"region": host_region("cmts_host_name"), "lookup": domain_key("cmts_host_name", "md")}
     ).select(*WEEKLY_COLUMNS)
 
 
-def weekly_peak_trend(usage: DataFrame, as_of=P.DEFAULT_AS_OF, weeks: int = 4) -> DataFrame:
-    """Weekly peaks per host, label and state for ``weeks`` consecutive weeks ending at ``as_of``.
+def week_ends(as_of=P.DEFAULT_AS_OF, weeks: int = 4) -> list[_dt.datetime]:
+    """The ends of ``weeks`` consecutive weeks, the last of them ``as_of``, newest first."""
+    return [P.as_timestamp(as_of) - _dt.timedelta(days=7 * w) for w in range(weeks)]
 
-    One scan: hourly groups are computed once over all the weeks' dates and
-    each hourly row is tagged with every week whose window holds its date.
+
+def weekly_peak_trend(hourly: DataFrame, ends: list[_dt.datetime]) -> DataFrame:
+    """Weekly peaks per host, label and state for the weeks up to each of ``ends``, from hourly rows.
+
+    Each hourly row is tagged with every week whose window holds its date.
     """
-    ts = P.as_timestamp(as_of)
-    ends = [ts - _dt.timedelta(days=7 * w) for w in range(weeks)]
     windows = [P.trailing_week_dates(e) for e in ends]
-    first = min(lo for lo, _ in windows)
-    last = max(hi for _, hi in windows)
-    kept = usage.select(*USAGE_COLUMNS).where(
-        F.col("event_date_utc").between(F.lit(first), F.lit(last))
-        & F.col("state").isin(list(P.KNOWN_STATES))
-        & F.col("cmts_host_name").isNotNull()
-    )
-    hourly = hourly_usage(kept)
     week_table = F.array(
         *[F.struct(F.lit(lo).alias("lo"), F.lit(hi).alias("hi"), F.lit(e.date()).alias("week_end")) for (lo, hi), e in zip(windows, ends)]
     )
@@ -163,22 +175,27 @@ def distinct_modems_approx(usage: DataFrame, as_of=P.DEFAULT_AS_OF, rsd: float =
     )
 
 
-def usage_percentiles_approx(usage: DataFrame, as_of=P.DEFAULT_AS_OF, accuracy: int = 10000) -> DataFrame:
-    """Approximate median, 95th and 99th percentile of hourly downstream bytes per host and label.
+def byte_sketches(usage: DataFrame) -> DataFrame:
+    """A quantile sketch of hourly downstream bytes per date, host and label, over the known states."""
+    kept = usage.where(F.col("cmts_host_name").isNotNull() & F.col("state").isin(list(P.KNOWN_STATES)) & F.col("down_bytes").isNotNull())
+    return kept.groupBy("cmts_host_name", md_label("cmts_md_if_index").alias("md"), "event_date_utc").agg(
+        F.kll_sketch_agg_bigint("down_bytes", SKETCH_SIZE).alias("sketch")
+    )
 
-    A mergeable quantile sketch per group; rank error about ``1 / accuracy``.
+
+def usage_percentiles_approx(usage: DataFrame, path: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of hourly downstream bytes per host and label over the week.
+
+    One sketch for each day is kept at ``path``, and only changed days are
+    sketched again, so any week is answered by merging seven small sketches a
+    label. The values are bytes that occur; their ranks are off by less than
+    half a percent.
     """
-    week = trailing_week_filter(usage.select("cmts_host_name", "cmts_md_if_index", "state", "event_date_utc", "down_bytes"), as_of)
-    q = F.percentile_approx("down_bytes", [0.5, 0.95, 0.99], accuracy)
-    out = (
-        week.where(F.col("down_bytes").isNotNull())
-        .groupBy("cmts_host_name", md_label("cmts_md_if_index").alias("md"))
-        .agg(q.alias("q"))
-    )
-    return out.select(
+    columns = ["cmts_host_name", "cmts_md_if_index", "state", "event_date_utc", "down_bytes"]
+    days = refresh_dates(path, [(usage.select(*columns), "event_date_utc")], byte_sketches, "event_date_utc", *P.trailing_week_dates(as_of))
+    merged = days.groupBy("cmts_host_name", "md").agg(F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch"))
+    return merged.select(
         "cmts_host_name",
         "md",
-        F.col("q")[0].alias("p50_bytes"),
-        F.col("q")[1].alias("p95_bytes"),
-        F.col("q")[2].alias("p99_bytes"),
+        *[F.kll_sketch_get_quantile_bigint("sketch", F.lit(q / 100.0)).alias(f"p{q}_bytes") for q in (50, 95, 99)],
     )
