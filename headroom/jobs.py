@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from headroom import __version__
 from headroom import params as P
 from headroom.operators.aggregations import daily_peak
+from headroom.plans import archive as AR
 from headroom.plans import baseline as B
 from headroom.plans import capacity as C
 from headroom.plans import forecast as FC
@@ -196,6 +197,11 @@ def upgrade_plan_changes(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_
     return PL.upgrade_plan_changes(first_upgrade_month(spark, data_dir, previous_as_of), first_upgrade_month(spark, data_dir, as_of))
 
 
+def forecast_change_drivers(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, previous_as_of="2026-03-10T06:00:00", month: int = 12) -> DataFrame:
+    runs = (_chain(spark, data_dir, run)["forecast_series"] for run in (previous_as_of, as_of))
+    return PL.forecast_change_drivers(*runs, month)
+
+
 def segment_split_plan(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
     chain = _chain(spark, data_dir, as_of)
     return PL.segment_split_plan(chain.inputs.topology, chain.inputs.table(SEGMENT_LOAD), chain["upgrade_forecast"], as_of)
@@ -330,9 +336,33 @@ def forecast_backtest(spark: SparkSession, data_dir: str, base="2024-09-01") ->
     return G.forecast_backtest(i.table(LOAD_HISTORY), i.sites, base)
 
 
+def growth_without_false_peaks(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write the usage rows with impossible values to a quarantine table and return hub growth with and without them."""
+    i = _in(spark, data_dir)
+    rated = G.carriable(i.usage, i.channel_util, i.table(UPSTREAM_UTIL))
+    false = rated.where("(down_bytes is not null and clean_down_bytes is null) or (up_bytes is not null and clean_up_bytes is null)")
+    replace_table(false.select(i.usage.columns), out_dir or _out(spark, "false_usage", data_dir))
+    return G.growth_without_false_peaks(rated, i.sites, as_of)
+
+
+def archive_monthly_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the usage feed into the monthly load archive and return the archive."""
+    i = _in(spark, data_dir)
+    return AR.archive_monthly_load(i.usage, i.table(LOAD_HISTORY), out_dir or _out(spark, "load_archive", data_dir))
+
+
+def past_upgrade_relief(spark: SparkSession, data_dir: str, before: int = 3, after: int = 3, limit: float = 0.7) -> DataFrame:
+    return AR.past_upgrade_relief(_in(spark, data_dir).table(LOAD_HISTORY), before, after, limit)
+
+
 # ------------------------------------------------------------ data quality
 
 
+def load_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _in(spark, data_dir)
+    return AR.load_source_reconciliation(i.usage, C.channel_capacity_history(i.channel_util), i.table(SEGMENT_LOAD))
+
+
 def usage_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _in(spark, data_dir)
     return Q.usage_feed_coverage(i.channel_util, i.usage)

@@ -9,7 +9,7 @@ per key is bounded, such as one value per timestamp of a modem.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headroom import params as P
@@ -41,44 +41,10 @@ def spread_state_peaks(weekly: DataFrame, keys=("cmts_host_name", "md")) -> Data
     )
 
 
-def share_of_hub(enriched: DataFrame, hub: str = "phub_raw") -> DataFrame:
-    """An MD's internet subscribers as a percentage of the hub's internet-state modems.
-
-    The hub sum covers both internet states, so a hub's shares can total
-    less than 100.
-    """
-    net = F.col("state").isin(list(P.INTERNET_STATES))
-    return (
-        attach_group_values(enriched, [hub], {"__net_subs": F.sum(F.when(net, F.col("wk_max_cm")))})
-        .withColumn("md_perc_of_site", safe_div("total_rhsi_only_subs_ium", "__net_subs") * F.lit(100.0))
-        .drop("__net_subs")
-    )
-
-
-def hub_rates(enriched: DataFrame, hub: str = "phub_raw") -> DataFrame:
-    """Both hub figures in one aggregation and one join back: TV Mbps per TV subscriber and share of hub subscribers."""
-    tv = F.col("state") == P.TV_STATE
-    net = F.col("state").isin(list(P.INTERNET_STATES))
-    out = attach_group_values(
-        enriched,
-        [hub],
-        {
-            "__tv_mbps": F.sum(F.when(tv, F.col("wk_peak_ds_mbps"))),
-            "__tv_subs": F.sum(F.when(tv, F.col("wk_max_cm"))),
-            "__net_subs": F.sum(F.when(net, F.col("wk_max_cm"))),
-        },
-    )
-    return out.withColumns(
-        {
-            "iptv_throughput_by_phub": safe_div("__tv_mbps", "__tv_subs"),
-            "md_perc_of_site": safe_div("total_rhsi_only_subs_ium", "__net_subs") * F.lit(100.0),
-        }
-    ).drop("__tv_mbps", "__tv_subs", "__net_subs")
-
-
-def window_average(df: DataFrame, window, col: str, out: str) -> DataFrame:
-    """Mean of ``col`` over a caller-supplied window; NULL or NaN becomes 0."""
-    return df.withColumn(out, F.avg(col).over(window)).fillna(0, subset=[out])
+def window_average(df: DataFrame, window, col: str, out: str, missing: float | None = 0) -> DataFrame:
+    """Mean of ``col`` over a caller-supplied window; ``missing`` stands for a NULL or NaN mean (None leaves it)."""
+    means = df.withColumn(out, F.avg(col).over(window))
+    return means if missing is None else means.fillna(missing, subset=[out])
 
 
 def group_average(df: DataFrame, keys, col: str, out: str) -> DataFrame:
@@ -96,9 +62,10 @@ def _range_average(df: DataFrame, cols, time_col: str, keys, outs, lo_days: int,
 
     Rows are first reduced to one point per (key, timestamp) with sums and
     counts, so a key's series is bounded by its distinct timestamps however
-    many rows repeat them. The range window runs over those points on epoch
-    seconds and the result joins back to every row. A NULL time, or a frame
-    without values, gives 0.
+    many rows repeat them. Running totals over those points, looked up at both
+    ends of the window, give its sums, so the work does not depend on its
+    length; the result joins back to every row. A NULL time, or a frame without
+    values, gives 0.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     pts = df.where(F.col(time_col).isNotNull()).groupBy(*keys, F.col(time_col).alias("__t")).agg(
@@ -106,12 +73,20 @@ def _range_average(df: DataFrame, cols, time_col: str, keys, outs, lo_days: int,
         *[F.count(c).alias(f"__n{i}") for i, c in enumerate(cols)],
     )
     pts = pts.withColumn("__secs", F.unix_seconds(F.col("__t").cast("timestamp")))
-    w = Window.partitionBy(*keys).orderBy("__secs").rangeBetween(lo_days * 86400, hi_days * 86400)
+    series = Window.partitionBy(*keys).orderBy("__secs")
+
+    def within(col: str) -> Column:
+        """Sum over the window: the running total at its end less the one before its start."""
+        total = F.sum(F.col(col).cast("decimal(28,0)") if exact[col] else F.col(col))
+        end, start = (total.over(series.rangeBetween(Window.unboundedPreceding, bound)) for bound in (hi_days * 86400, lo_days * 86400 - 1))
+        return F.coalesce(end, F.lit(0)) - F.coalesce(start, F.lit(0))
+
+    exact = {name: dtype in ("bigint", "int") for name, dtype in pts.dtypes}
     pts = pts.select(
         *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
         "__t",
         *[
-            safe_div(F.sum(f"__s{i}").over(w), F.sum(f"__n{i}").over(w)).alias(out)
+            safe_div(within(f"__s{i}"), within(f"__n{i}")).alias(out)
             for i, out in enumerate(outs)
         ],
     )

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom import params as P
-from headroom.functions.columns import domain_key, growth_factor, months_to_reach
+from headroom.functions.columns import domain_key, growth_factor, months_to_reach, safe_div
 from headroom.operators.filters import attach_assumptions, capacity_ratios, residual_load
-from headroom.operators.windows import hub_rates
 
 BASELINE_KEY = ["phub", "cbu", "eng_region", "cmts_name", "cmts_md_if_index", "topo_mac_domain"]
 
@@ -62,29 +61,39 @@ def growth_triggers(growth: DataFrame, threshold: float = P.CONGESTION_THRESHOLD
     )
 
 
-def enrich_domains(capacity: DataFrame, weekly: DataFrame, sites: DataFrame, triggers: DataFrame) -> DataFrame:
-    """Capacity rows left-joined to usage state rows (host, label), site rows (host) and hub triggers.
+def hub_figures(capacity: DataFrame, weekly: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per hub (``phub_raw``, NULL for hosts without one): TV Mbps per TV modem and the modems in internet states.
 
-    The result fans out by state and by repeated site row; the profile
-    collapses it again with a whole-row distinct.
+    A usage row counts once for every interface of its MAC domain and every
+    site row of its host. Usage is summed per MAC domain first and then
+    weighted by these two numbers, so no joined copies of rows are made.
     """
-    w = weekly.select(
-        F.col("cmts_host_name").alias("__w_host"),
-        F.col("md").alias("__w_md"),
-        "state",
-        "wk_max_cm",
-        "wk_peak_ds_mbps",
-        "md_iptv_sub_impact_mbps",
-        "iptv_subs_per_md",
-        "total_rhsi_only_subs_ium",
+    tv, net = F.col("state") == P.TV_STATE, F.col("state").isin(list(P.INTERNET_STATES))
+    domains = weekly.groupBy("cmts_host_name", F.col("md").alias("mac_domain")).agg(
+        F.sum(F.when(tv, F.col("wk_peak_ds_mbps"))).alias("tv_mbps"),
+        F.sum(F.when(tv, F.col("wk_max_cm"))).alias("tv_subs"),
+        F.sum(F.when(net, F.col("wk_max_cm"))).alias("net_subs"),
     )
-    s = sites.select(F.col("cmts_name").alias("__s_host"), "cbu", "eng_region", F.col("phub").alias("phub_raw"))
-    out = capacity.join(
-        w, (capacity["cmts_host_name"] == w["__w_host"]) & (capacity["mac_domain"] == w["__w_md"]), "left"
-    )
-    out = out.join(s, out["cmts_host_name"] == s["__s_host"], "left")
+    interfaces = capacity.groupBy("cmts_host_name", "mac_domain").agg(F.count(F.lit(1)).alias("interfaces"))
+    listings = sites.groupBy(F.col("cmts_name").alias("cmts_host_name"), F.col("phub").alias("phub_raw")).agg(F.count(F.lit(1)).alias("listings"))
+    weighted = domains.join(interfaces, ["cmts_host_name", "mac_domain"]).join(listings, "cmts_host_name", "left")
+    times = F.col("interfaces") * F.coalesce("listings", F.lit(1))
+    sums = weighted.groupBy("phub_raw").agg(*[F.sum(F.col(c) * times).alias(c) for c in ("tv_mbps", "tv_subs", "net_subs")])
+    return sums.select(F.col("phub_raw").alias("__hub"), safe_div("tv_mbps", "tv_subs").alias("iptv_throughput_by_phub"), F.col("net_subs").alias("__net_subs"))
+
+
+def enrich_domains(capacity: DataFrame, weekly: DataFrame, sites: DataFrame, triggers: DataFrame) -> DataFrame:
+    """Capacity rows with the figures of their MAC domain and hub: one row for each different site row of the host."""
+    figures = ["md_iptv_sub_impact_mbps", "iptv_subs_per_md", "total_rhsi_only_subs_ium"]
+    # These figures are the same on every state row of a MAC domain.
+    domains = weekly.groupBy("cmts_host_name", F.col("md").alias("mac_domain")).agg(*[F.max(c).alias(c) for c in figures])
+    places = sites.select(F.col("cmts_name").alias("cmts_host_name"), "cbu", "eng_region", F.col("phub").alias("phub_raw")).distinct()
+    out = capacity.join(domains, ["cmts_host_name", "mac_domain"], "left").join(places, "cmts_host_name", "left")
     out = out.join(triggers, out["phub_raw"] == triggers["__trig_hub"], "left")
-    return out.drop("__w_host", "__w_md", "__s_host", "__trig_hub")
+    hubs = hub_figures(capacity, weekly, sites)
+    out = out.join(hubs, out["phub_raw"].eqNullSafe(hubs["__hub"]), "left")
+    share = safe_div("total_rhsi_only_subs_ium", "__net_subs") * F.lit(100.0)
+    return out.withColumn("md_perc_of_site", share).drop("__trig_hub", "__hub", "__net_subs")
 
 
 def domain_profile(capacity: DataFrame, weekly: DataFrame, sites: DataFrame, growth: DataFrame) -> DataFrame:
@@ -95,7 +104,6 @@ def domain_profile(capacity: DataFrame, weekly: DataFrame, sites: DataFrame, gro
     business units read ``N/A``; the engineering region stays NULL.
     """
     enriched = enrich_domains(capacity, weekly, sites, growth_triggers(growth))
-    enriched = hub_rates(enriched)
     enriched = capacity_ratios(enriched, "total_ds_capacity_mbps", "md_iptv_sub_impact_mbps", "current_md_util_mbps")
     profile = enriched.select(
         domain_key("cmts_host_name", "mac_domain").alias("xref"),

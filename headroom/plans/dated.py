@@ -26,17 +26,17 @@ def _between(date: Column, first, last) -> Column:
 
 
 def date_states(sources: list[tuple[DataFrame, str]]) -> DataFrame:
-    """``day`` and ``state`` of each date of the first source, over the rows that all sources have for it."""
+    """``day`` and ``state`` of each date that a source has, over the rows of all sources."""
     hashed = []
     for number, (rows, date) in enumerate(sources):
         one = F.xxhash64(F.lit(number), *rows.columns)
         other = F.xxhash64(*rows.columns, F.lit(number))
-        hashed.append(rows.select(F.col(date).alias("day"), F.lit(number).alias("source"), one.alias("one"), other.alias("other")))
+        hashed.append(rows.select(F.col(date).alias("day"), one.alias("one"), other.alias("other")))
     totals = [F.sum(F.col(c).cast("decimal(20,0)")).cast("string") for c in ("one", "other")]
     states = reduce(DataFrame.unionByName, hashed).groupBy("day").agg(
-        F.concat_ws(" ", F.count(F.lit(1)).cast("string"), *totals).alias("state"), F.min("source").alias("source")
+        F.concat_ws(" ", F.count(F.lit(1)).cast("string"), *totals).alias("state")
     )
-    return states.where("source = 0 and day is not null").select("day", "state")
+    return states.where("day is not null")
 
 
 def refresh_dates(
@@ -53,8 +53,8 @@ def refresh_dates(
 
     ``sources`` are the inputs with their date columns; ``build`` makes the
     table's rows, with their ``date``, from the inputs cut down to some dates.
-    With ``redo`` every date is rebuilt. Dates that the first input no longer
-    has are not returned; rows without a date take no part.
+    With ``redo`` every date is rebuilt. Dates that no input has any more are
+    not returned; rows without a date take no part.
     """
     spark = sources[0][0].sparkSession
     sources = [(rows.where(_between(F.col(name), first, last)), name) for rows, name in sources]

@@ -88,7 +88,7 @@ def tv_subscriber_allocation(baseline: DataFrame, plan: DataFrame, rate: str = "
 def forecast_domains(baseline: DataFrame, plan: DataFrame, rate: str = "hub", horizon: int = P.HORIZON) -> DataFrame:
     """Baseline rows with a known hub and their internet, TV and total series side by side.
 
-    Keeps the capacity and segment count each upgrade decision needs.
+    Keeps the capacity, segment count and growth factor that later steps need.
     """
     keys = ["phub", "cmts_host_name", "mac_domain"]
     alloc = subscriber_allocation(baseline, plan, rate).select(*[F.col(k).alias(f"__a_{k}") for k in keys], "add_mbps_approx")
@@ -104,6 +104,7 @@ def forecast_domains(baseline: DataFrame, plan: DataFrame, rate: str = "hub", ho
         *OUTPUT_KEY,
         F.col("total_ds_capacity_in_mbps_scqam_ofdm").alias("capacity_mbps"),
         F.col("current_ct_fwds_in_md").alias("segments"),
+        F.col("regional_rhsi_cmgr").alias("growth"),
         rhsi.alias("rhsi_mbps"),
         iptv.alias("iptv_mbps"),
     ).withColumn("total_mbps", total_traffic("rhsi_mbps", "iptv_mbps"))

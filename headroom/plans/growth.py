@@ -10,6 +10,8 @@ period logic; several run dates reuse that one scan.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from headroom import params as P
 from headroom.functions.columns import compound_rate, growth_factor, months_to_reach, region_class, safe_div, to_mega
 from headroom.operators.filters import period_bounds
+from headroom.sources.sinks import working_table
 
 
 def _merge_ranges(ranges):
@@ -33,8 +36,7 @@ def host_period_peaks_by_run(usage: DataFrame, run_days) -> DataFrame:
     """Per run date, host and period (2 current, 1 prior): peak record in MB, rounded to 2 places.
 
     One scan of usage covers every run: rows are reduced to daily maxima per
-    host, then each day is assigned to every (run, period) whose window
-    holds it.
+    host, and no day is repeated for the runs that it counts for.
     """
     run_days = [P.as_date(d) for d in run_days]
     windows = []
@@ -61,16 +63,16 @@ def host_period_peaks_by_run(usage: DataFrame, run_days) -> DataFrame:
             for period, lo, hi in ((2, c_lo, c_hi), (1, p_lo, p_hi))
         ]
     )
-    tagged = daily.select(
-        "cmts_host_name",
-        "down_bytes",
-        "up_bytes",
-        F.explode(F.filter(memberships, lambda m: date.between(m["lo"], m["hi"]))).alias("m"),
-    ).select("cmts_host_name", "down_bytes", "up_bytes", F.col("m.run_date").alias("run_date"), F.col("m.period").alias("period"))
-    return tagged.groupBy("run_date", "cmts_host_name", "period").agg(
-        F.round(to_mega(F.max("down_bytes")), 2).alias("peak_down_mb"),
-        F.round(to_mega(F.max("up_bytes")), 2).alias("peak_up_mb"),
-    )
+    # A host has one short list of days, from which the peaks of all periods are taken.
+    hosts = daily.groupBy("cmts_host_name").agg(F.collect_list(F.struct("event_date_utc", "down_bytes", "up_bytes")).alias("days"))
+
+    def peaks(m: Column) -> Column:
+        inside = F.filter("days", lambda d: d["event_date_utc"].between(m["lo"], m["hi"]))
+        largest = [F.round(to_mega(F.array_max(F.transform(inside, lambda d: d[c]))), 2) for c in ("down_bytes", "up_bytes")]
+        return F.struct(m["run_date"].alias("run_date"), m["period"].alias("period"), F.size(inside).alias("n"), largest[0].alias("peak_down_mb"), largest[1].alias("peak_up_mb"))
+
+    periods = hosts.select("cmts_host_name", F.inline(F.transform(memberships, peaks))).where("n > 0")
+    return periods.select("run_date", "cmts_host_name", "period", "peak_down_mb", "peak_up_mb")
 
 
 def _rates(df: DataFrame, keys) -> DataFrame:
@@ -112,6 +114,49 @@ def hub_growth_rates(usage: DataFrame, sites: DataFrame, as_of=P.DEFAULT_AS_OF)
     return hub_growth_by_run(usage, sites, [P.run_date(as_of)]).select("phub", "down_grow_rate", "up_grow_rate")
 
 
+def carriable(usage: DataFrame, channels: DataFrame, upstream: DataFrame) -> DataFrame:
+    """``usage`` with ``clean_down_bytes`` and ``clean_up_bytes``: NULL where the interface could not have carried the value.
+
+    An interface carries at most the capacity of all its channels on its best
+    day. Values of interfaces without a known capacity are taken as they are.
+    """
+
+    def limits(util: DataFrame, out: str) -> DataFrame:
+        kept = util.where((F.col("time_flag") == P.ALL_DAY_FLAG) & (F.col("is_md_lvl_flg") != P.EXCLUDED_KIND))
+        days = kept.groupBy("cmts_host_name", "cmts_md_if_index", "date_key").agg(F.sum("capacity_bps").alias("bps"))
+        return days.groupBy("cmts_host_name", "cmts_md_if_index").agg(F.max("bps").alias(out))
+
+    interface = ["cmts_host_name", "cmts_md_if_index"]
+    rated = usage.join(limits(channels, "__down"), interface, "left").join(limits(upstream, "__up"), interface, "left")
+
+    def clean(col: str, limit: str) -> Column:
+        false = (F.col(limit) > 0) & (F.col(col).cast("double") * 8 / 3600 > F.col(limit))
+        return F.when(~F.coalesce(false, F.lit(False)), F.col(col))
+
+    return rated.select(*usage.columns, clean("down_bytes", "__down").alias("clean_down_bytes"), clean("up_bytes", "__up").alias("clean_up_bytes"))
+
+
+def growth_without_false_peaks(rated: DataFrame, sites: DataFrame, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    """Hub growth as measured and without values that no interface could carry, and the number of such records.
+
+    Takes the rows of ``carriable``. They are reduced to one row per host and
+    day, from which both versions of the growth rates follow.
+    """
+    day = P.run_date(as_of)
+    in_periods = reduce(or_, [F.col("event_date_utc").between(*map(F.lit, period_bounds(day, period))) for period in (P.CURRENT_PERIOD, P.PRIOR_PERIOD)])
+    false = reduce(or_, [F.col(c).isNotNull() & F.col(f"clean_{c}").isNull() for c in ("down_bytes", "up_bytes")])
+    values = ["down_bytes", "up_bytes", "clean_down_bytes", "clean_up_bytes"]
+    daily = rated.where(in_periods).groupBy("cmts_host_name", "event_date_utc").agg(*[F.max(c).alias(c) for c in values], F.count_if(false).alias("false_records"))
+    daily = working_table(daily, "daily_peaks")
+    measured = hub_growth_rates(daily, sites, as_of)
+    clean = daily.select("cmts_host_name", "event_date_utc", *[F.col(f"clean_{c}").alias(c) for c in ("down_bytes", "up_bytes")])
+    clean = hub_growth_rates(clean, sites, as_of).toDF("__clean_hub", "clean_down_grow_rate", "clean_up_grow_rate")
+    hubs = sites.select(F.col("cmts_name").alias("cmts_host_name"), "phub").distinct()
+    records = daily.join(hubs, "cmts_host_name").groupBy(F.col("phub").alias("__hub")).agg(F.sum("false_records").alias("false_records"))
+    both = measured.join(clean, F.col("phub").eqNullSafe(F.col("__clean_hub"))).join(records, F.col("phub").eqNullSafe(F.col("__hub")))
+    return both.select("phub", "down_grow_rate", "up_grow_rate", "clean_down_grow_rate", "clean_up_grow_rate", "false_records")
+
+
 def growth_rate_history(usage: DataFrame, sites: DataFrame, last=P.DEFAULT_AS_OF, runs: int = 8, step_days: int = 7) -> DataFrame:
     """Hub growth rates for ``runs`` run dates ``step_days`` apart ending at ``last``."""
     last_day = P.run_date(last)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +74,34 @@ def upgrade_plan_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     return both.where(~same).withColumn("change", change)
 
 
+def forecast_change_drivers(previous: DataFrame, current: DataFrame, month: int = 12) -> DataFrame:
+    """How much of the change in a MAC domain's forecast utilisation comes from capacity, internet load, growth and TV.
+
+    Takes the forecast series of two runs. Starting from the previous run, the
+    four inputs are replaced one after the other, so their parts add up to the
+    whole change. Parts that need a missing value, or no capacity, are NULL.
+    """
+    inputs = ["capacity", "internet", "growth", "tv"]
+
+    def run(series: DataFrame, name: str) -> DataFrame:
+        values = [F.col("capacity_mbps"), F.get("rhsi_mbps", F.lit(0)), F.col("growth"), F.get("iptv_mbps", F.lit(month))]
+        return series.select(*[F.col(c).alias(f"{name}_{c}") for c in [*BASELINE_KEY, "mac_domain"]], *[v.alias(f"{name}_{i}") for v, i in zip(values, inputs)])
+
+    def utilisation(newer: int) -> Column:
+        """With the first ``newer`` inputs of the later run."""
+        capacity, internet, growth, tv = (F.col(f"{'new' if i < newer else 'old'}_{name}") for i, name in enumerate(inputs))
+        return F.try_divide(internet * F.pow(growth, F.lit(month)) + tv, capacity)
+
+    same = reduce(and_, [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in BASELINE_KEY])
+    both = run(previous, "old").join(run(current, "new"), same)
+    return both.select(
+        *[F.col(f"new_{c}").alias(c) for c in [*BASELINE_KEY, "mac_domain"]],
+        utilisation(0).alias("old_util"),
+        utilisation(4).alias("new_util"),
+        *[(utilisation(i + 1) - utilisation(i)).alias(f"by_{name}") for i, name in enumerate(inputs)],
+    )
+
+
 def segment_split_plan(topology: DataFrame, segment_load: DataFrame, plan: DataFrame, as_of=P.DEFAULT_AS_OF) -> DataFrame:
     """Per MAC domain with several forward segments: the busiest one, and the month of its first T1 split.
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from headroom.plans import capacity as C
+from headroom.plans import baseline as B
 from headroom.plans import growth as G
 from headroom.plans import throughput as T
 from headroom.plans import usage as U
@@ -122,21 +123,19 @@ def test_growth_edge_cases(spark):
     assert out["Z"].down_grow_rate is None and out["N"].down_grow_rate is None
 
 
-def test_share_of_hub_counts_both_internet_states(spark):
-    from headroom.operators.windows import hub_rates, share_of_hub
-
-    # One hub: MD A has 30 and 10 modems in the two internet states, MD B has 60 in one.
-    rows = [
-        ("hub", "A", "Valid", 30, 30, 1.0),
-        ("hub", "A", "1_WAVE3_HSI", 10, 30, 1.0),
-        ("hub", "B", "Valid", 60, 60, 2.0),
-        ("hub", "B", "2_WAVE3_MANAGED", 4, 60, 8.0),
-        (None, "C", "Valid", 5, 5, 1.0),
-    ]
-    df = spark.createDataFrame(
-        rows, "phub_raw string, md string, state string, wk_max_cm long, total_rhsi_only_subs_ium long, wk_peak_ds_mbps double"
+def test_hub_figures_count_both_internet_states_and_every_repeat(spark):
+    # One hub: label A has 30 and 10 modems in the two internet states, label B has 60 in one and a TV peak of 8 Mbps for 4.
+    weekly = spark.createDataFrame(
+        [("h", "A", "Valid", 30, 1.0), ("h", "A", "1_WAVE3_HSI", 10, 1.0), ("h", "B", "Valid", 60, 2.0), ("h", "B", "2_WAVE3_MANAGED", 4, 8.0), ("x", "C", "Valid", 5, 1.0)],
+        "cmts_host_name string, md string, state string, wk_max_cm long, wk_peak_ds_mbps double",
     )
-    got = {(r.md, r.state): r.md_perc_of_site for r in share_of_hub(df).collect()}
-    assert got[("A", "Valid")] == 30.0 and got[("B", "Valid")] == 60.0 and got[("C", "Valid")] == 100.0
-    both = {(r.md, r.state): (r.md_perc_of_site, r.iptv_throughput_by_phub) for r in hub_rates(df).collect()}
-    assert both[("A", "Valid")] == (30.0, 2.0) and both[("C", "Valid")] == (100.0, None)
+    capacity = [("h", "A"), ("h", "B"), ("x", "C"), ("gone", "A")]
+    sites = [("h", "hub"), ("other", "hub")]
+
+    def figures(capacity, sites):
+        tables = spark.createDataFrame(capacity, "cmts_host_name string, mac_domain string"), weekly, spark.createDataFrame(sites, "cmts_name string, phub string")
+        return {r[0]: tuple(r)[1:] for r in B.hub_figures(*tables).collect()}
+
+    assert figures(capacity, sites) == {"hub": (2.0, 100), None: (None, 5)}
+    assert figures(capacity + [("h", "A")], sites) == {"hub": (2.0, 140), None: (None, 5)}
+    assert figures(capacity, sites + [("h", "hub"), ("h", None)]) == {"hub": (2.0, 200), None: (2.0, 105)}

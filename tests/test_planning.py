@@ -85,3 +85,20 @@ def test_published_tables_replace_others_of_their_name_only(spark, scratch, data
     assert spark.table("shared_plans.other").count() == 3
     spark.range(2).write.saveAsTable("shared_plans.taken")
     assert publish_table(spark.range(1), "shared_plans", "taken", f"{scratch}/two").count() == 1
+
+
+def test_change_drivers_add_up_to_the_whole_change(spark):
+    schema = "phub string, cbu string, eng_region string, cmts_name string, cmts_md_if_index long, topo_mac_domain long, mac_domain string, "
+    schema += "capacity_mbps double, growth double, rhsi_mbps array<double>, iptv_mbps array<double>"
+
+    def series(rows):
+        return spark.createDataFrame([("H", None, None, "c", md, None, "md01", c, g, [r], [0.0, 0.0, v]) for md, c, g, r, v in rows], schema)
+
+    old = series([(1, 100.0, 1.0, 50.0, 10.0), (2, 100.0, 1.0, 50.0, 10.0), (3, 100.0, None, 50.0, 10.0), (4, 1.0, 1.0, 1.0, 1.0)])
+    new = series([(1, 200.0, 2.0, 60.0, 30.0), (2, 0.0, 1.0, 50.0, 10.0), (3, 100.0, 1.0, 50.0, 10.0), (5, 1.0, 1.0, 1.0, 1.0)])
+    rows = {r.cmts_md_if_index: r for r in PL.forecast_change_drivers(old, new, month=2).collect()}
+    assert set(rows) == {1, 2, 3}
+    first = rows[1]
+    assert tuple(round(first[c], 9) for c in ("old_util", "by_capacity", "by_internet", "by_growth", "by_tv", "new_util")) == (0.6, -0.3, 0.05, 0.9, 0.1, 1.35)
+    assert rows[2].old_util == 0.6 and rows[2].new_util is None and rows[2].by_capacity is None
+    assert rows[3].old_util is None and rows[3].by_growth is None and rows[3].by_tv == 0
