@@ -17,13 +17,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headroom.llm.columns import spare_name
 from headroom.llm.tables import read
 
 UNKNOWN = "und"
 DIMENSIONS = 1024
 NGRAM = 3
 ROWS = 256  # texts bundled together
-GAPS = re.compile(r"[\W\d_]+")
+GRAMS = 8192  # n-grams whose vectors are held at once, some 40 MB
+CONFIDENT = 0.2  # cosine that no text without a prototype reaches: noise is about 0.03
+
+
+@cache
+def gaps() -> re.Pattern:
+    """Runs of anything but letters; Python counts numerals such as fractions among the characters of words."""
+    numerals = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+    return re.compile(rf"[\W\d_{re.escape(numerals)}]+")
 
 
 @cache
@@ -45,7 +54,7 @@ def ngram_vectors(grams: np.ndarray) -> np.ndarray:
 
 def text_vectors(texts: list[str | None]) -> np.ndarray:
     """One bundled vector per text over its lower-cased letters and word gaps; all zero without letters."""
-    words = [GAPS.sub(" ", t.lower()).strip() if t else "" for t in texts]
+    words = [gaps().sub(" ", t.lower()).strip() if t else "" for t in texts]
     joined = "".join(f"\0 {w} " if w else "\0" for w in words)
     points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
     seen = np.zeros(0x110000, bool)
@@ -59,14 +68,19 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
         code = code * len(alphabet) + letters[place : starts + place]
         whole &= letters[place : starts + place] > 0
     code, times = np.unique(code[whole], return_counts=True)
-    if not len(code):
-        return np.zeros((len(texts), DIMENSIONS), np.float32)
     owner, gram = np.divmod(code, len(alphabet) ** NGRAM)
-    gram, column = np.unique(gram, return_inverse=True)
-    counts = np.zeros((len(texts), len(gram)), np.float32)
-    counts[owner, column] = times
-    places = [gram // len(alphabet) ** (NGRAM - 1 - place) % len(alphabet) for place in range(NGRAM)]
-    return counts @ ngram_vectors(alphabet[np.stack(places, axis=1)]).astype(np.float32)
+    order = np.argsort(gram, kind="stable")
+    owner, times = owner[order], times[order]
+    gram, column = np.unique(gram[order], return_inverse=True)
+    bundled = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for first in range(0, len(gram), GRAMS):
+        some = gram[first : first + GRAMS]
+        held = slice(*np.searchsorted(column, (first, first + GRAMS)))
+        counts = np.zeros((len(texts), len(some)), np.float32)
+        counts[owner[held], column[held] - first] = times[held]
+        places = [some // len(alphabet) ** (NGRAM - 1 - place) % len(alphabet) for place in range(NGRAM)]
+        bundled += counts @ ngram_vectors(alphabet[np.stack(places, axis=1)]).astype(np.float32)
+    return bundled
 
 
 def language_prototypes(docs: DataFrame, per_language: int = 2000) -> dict[str, np.ndarray]:
@@ -136,13 +150,22 @@ def predict_languages(docs: DataFrame, per_language: int = 2000, folds: int = 4,
     return docs.select("doc_id", "held_out", identify(F.col("text"), prototypes).alias("p")).select("doc_id", "held_out", "p.*")
 
 
-def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts that are in no language: NULL, or without a letter of any script.
+def drop_unidentified(docs: DataFrame, per_language: int = 2000) -> DataFrame:
+    """``docs`` with the language of each text as ``lang``, without texts that are in no language.
 
-    A low cosine is no reason to drop a text: one in a script that no labelled
-    text uses scores like noise, however well it is written.
+    Texts that are NULL or have no letter of any script go. Languages are
+    learned from the texts whose ``lang`` is known. A text that is like none of
+    them keeps the ``lang`` that it had, and stays: in a script that no
+    labelled text uses, the best writing scores like noise.
     """
-    return docs.where(F.col("text").rlike(r"\p{L}"))
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    prototypes = language_prototypes(written, per_language)
+    if not prototypes:
+        return written
+    found = spare_name(docs, "_found")
+    written = written.withColumn(found, identify(F.col("text"), prototypes))
+    sure = F.col(found)["score"] >= CONFIDENT
+    return written.withColumn("lang", F.when(sure, F.col(found)["lang_pred"]).otherwise(F.col("lang"))).select(docs.columns)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
