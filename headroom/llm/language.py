@@ -24,15 +24,23 @@ UNKNOWN = "und"
 DIMENSIONS = 1024
 NGRAM = 3
 ROWS = 256  # texts bundled together
+GAPS = re.compile(r"[\W\d_]+")
 GRAMS = 8192  # n-grams whose vectors are held at once, some 40 MB
 CONFIDENT = 0.2  # cosine that no text without a prototype reaches: noise is about 0.03
 
 
 @cache
-def gaps() -> re.Pattern:
-    """Runs of anything but letters; Python counts numerals such as fractions among the characters of words."""
-    numerals = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-    return re.compile(rf"[\W\d_{re.escape(numerals)}]+")
+def numerals() -> frozenset[str]:
+    """Fractions, Roman numerals and the like, which Python counts among the characters of words."""
+    return frozenset(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+
+
+def letters(text: str | None) -> str:
+    """The lower-cased letters of a text, with one space for anything between them."""
+    words = GAPS.sub(" ", (text or "").lower())
+    if not words.isascii() and not numerals().isdisjoint(words):
+        words = GAPS.sub(" ", "".join(" " if c in numerals() else c for c in words))
+    return words.strip()
 
 
 @cache
@@ -54,19 +62,19 @@ def ngram_vectors(grams: np.ndarray) -> np.ndarray:
 
 def text_vectors(texts: list[str | None]) -> np.ndarray:
     """One bundled vector per text over its lower-cased letters and word gaps; all zero without letters."""
-    words = [gaps().sub(" ", t.lower()).strip() if t else "" for t in texts]
+    words = [letters(t) for t in texts]
     joined = "".join(f"\0 {w} " if w else "\0" for w in words)
     points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
     seen = np.zeros(0x110000, bool)
     seen[points] = True
     alphabet = np.flatnonzero(seen)  # code point 0, which parts the texts, comes first
-    letters = (np.cumsum(seen) - 1)[points]
-    owner = np.cumsum(letters == 0) - 1
-    starts = max(0, len(letters) - NGRAM + 1)
+    signs = (np.cumsum(seen) - 1)[points]
+    owner = np.cumsum(signs == 0) - 1
+    starts = max(0, len(signs) - NGRAM + 1)
     code, whole = owner[:starts].copy(), np.ones(starts, bool)
     for place in range(NGRAM):
-        code = code * len(alphabet) + letters[place : starts + place]
-        whole &= letters[place : starts + place] > 0
+        code = code * len(alphabet) + signs[place : starts + place]
+        whole &= signs[place : starts + place] > 0
     code, times = np.unique(code[whole], return_counts=True)
     owner, gram = np.divmod(code, len(alphabet) ** NGRAM)
     order = np.argsort(gram, kind="stable")
