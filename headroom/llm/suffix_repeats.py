@@ -11,9 +11,10 @@ property for pairs of positions but needs ten times the samples.)
 
 Neighbouring windows with the same sample form one stretch of text. The
 sample's hash is the bucket: windows can only be equal within a bucket.
-Buckets with one stretch are done at once, and so are stretches that occur
-again as a whole. Only what is left is compared window by window, once for
-each distinct stretch.
+Buckets with one stretch are done at once, and so are buckets whose stretches
+are all the same. Only in the others, which are contested, are windows
+compared one by one, once for each distinct stretch. Strings count as equal
+if the hashes of their samples and their own hashes agree.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from headroom.llm.tables import checkpointed, read
+from headroom.llm.tables import checkpointed, read, spread_join
 
 FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 CHUNK = 1 << 22  # bytes of a text handled at once
@@ -102,20 +103,19 @@ def _stretches_of(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
-    """``content`` and ``places``: the windows of contested stretches that occur in another stretch."""
+    """``row`` and ``start`` of the windows of contested stretches that occur in another stretch."""
 
-    def windows(text: bytes, wanted: dict) -> tuple:
-        place = np.arange(wanted["windows"])
+    def windows(row: int, text: bytes, wanted: dict) -> tuple:
+        start = np.arange(wanted["windows"])
         part = Hashes(np.frombuffer(text, np.uint8, wanted["windows"] + length - 1, wanted["start"]))
-        return wanted["content"], place, part.of(place, place + length).view(np.int64)
+        return row, start + wanted["start"], wanted["bucket"], part.of(start, start + length).view(np.int64)
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in zip(batch["text"], batch["wanted"]) if row[1] is not None)
-        return _frames((windows(text, w) for text, wanted in rows for w in wanted), ["content", "place", "hash"])
+        rows = (r for batch in batches for r in zip(batch["row"], batch["text"], batch["wanted"]) if r[2] is not None)
+        return _frames((windows(row, text, w) for row, text, wanted in rows for w in wanted), ["row", "start", "bucket", "hash"])
 
-    found = texts.mapInPandas(hashes, "content long, place int, hash long")
-    shared = found.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("hash"))).where("times > 1")
-    return shared.groupBy("content").agg(F.collect_list("place").alias("places"))
+    found = texts.mapInPandas(hashes, "row long, start int, bucket long, hash long")
+    return found.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("hash", "bucket"))).where("times > 1")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -130,20 +130,27 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     cut = _stretches_of(rows, length)
-    kinds = cut.groupBy("bucket", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "windows")).alias("at"))
-    buckets = kinds.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("total")).where("total > 1")
-    kinds = checkpointed(kinds.join(buckets, "bucket").select("content", "copies", "kinds", "at"))
+    buckets = cut.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("total"), (F.min("content") != F.max("content")).alias("contested")
+    )
+    shared = checkpointed(spread_join(cut, checkpointed(buckets.where("total > 1")), ["bucket"]))
+
+    contested = shared.where("contested").drop("contested")
+    kinds = contested.groupBy("bucket", "content").agg(
+        F.count(F.lit(1)).alias("total"), F.min(F.struct("row", "start", "windows")).alias("at")
+    )
+    kinds = checkpointed(kinds)
+    copied = spread_join(contested, kinds.where("total > 1").drop("at"), ["bucket", "content"])
 
-    contested = kinds.where("kinds > 1").select(F.col("at.row").alias("_row"), F.struct("content", "at.start", "at.windows").alias("w"))
-    wanted = contested.groupBy("_row").agg(F.collect_list("w").alias("wanted"))
+    wanted = kinds.select(F.col("at.row").alias("_row"), F.struct("bucket", "at.start", "at.windows").alias("w"))
+    wanted = wanted.groupBy("_row").agg(F.collect_list("w").alias("wanted"))
     # All columns of rows, so that one shuffle of the texts serves this join and the last one.
     texts = rows.join(wanted, rows["row"] == wanted["_row"], "left").drop("_row")
-    repeated = _repeated_windows(texts, length)
-    marks = kinds.join(repeated, "content", "left").where("copies > 1 or places is not null")
-    marks = marks.select("content", F.when(F.col("copies") == 1, F.col("places")).alias("places"))
+    single = _repeated_windows(texts, length).select("row", "start", F.lit(1).alias("windows"))
 
-    hits = cut.select("content", "row", "start", "windows").join(marks, "content")
-    hits = hits.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "windows", "places")).alias("hits"))
+    whole = shared.where("not contested").select("row", "start", "windows").union(copied.select("row", "start", "windows"))
+    # Sets, as rows that are equal in id and text bring the same places.
+    hits = whole.union(single).groupBy(F.col("row").alias("_row")).agg(F.collect_set(F.struct("start", "windows")).alias("hits"))
     marked = rows.join(hits, rows["row"] == hits["_row"], "left")
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
@@ -152,9 +159,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         for text, found in zip(texts, hits):
             edge = np.zeros(len(text) + 1, np.int32)
             for hit in found if found is not None else ():
-                starts = hit["start"] + (np.arange(hit["windows"]) if hit["places"] is None else np.asarray(hit["places"]))
-                np.add.at(edge, starts, 1)
-                np.add.at(edge, starts + length, -1)
+                edge[hit["start"]] += 1
+                edge[hit["start"] + hit["windows"] + length - 1] -= 1
             gone = np.cumsum(edge[:-1]) > 0
             spans = int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum())
             out.append((int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()))
