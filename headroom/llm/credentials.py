@@ -174,10 +174,12 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, cut, join)).otherwise(F.col("text"))
-    out = find_secrets(docs, rules).withColumn("text", clean)
+    kept = spare_name(docs, "_secrets")
+    renamed = docs.withColumnRenamed("secrets", kept)  # a column of that name is the caller's own
+    out = find_secrets(renamed, rules).withColumn("text", clean)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return out.select(docs.columns)
+    return out.select(*[F.col(kept if name.lower() == "secrets" else name).alias(name) for name in docs.columns])
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
