@@ -135,7 +135,10 @@ class Items:
             length = self.run[size]
             places, code = hits[length]
             places = places[np.isin(code, self.runs[size])]
-            needed = max(1, size - length + 1 - length * self.edits[numbers[0]])
+            needed = size - length + 1 - length * self.edits[numbers[0]]
+            if needed < 1:  # so many edits are allowed that a copy may share no run
+                yield size, np.arange(len(words))
+                continue
             if len(places) < needed:
                 continue
             # Windows that hold the needed runs start between the last one's reach and the first one.
