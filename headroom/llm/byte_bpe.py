@@ -23,7 +23,6 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,21 +36,44 @@ TEXTS = 200  # texts whose ids are handed back at once
 LONGEST = 64  # characters of a remembered piece
 MEMORY = 120_000  # pieces that a Python worker remembers, some 30 MB
 
-# The split pattern in the standard library's faster terms. They mean the same unless a text holds
-# numerals that are not decimal digits, or the four control characters that only Python calls white space.
+# The split pattern in the standard library's faster terms. They mean the same but for the characters in ``stand_ins``.
 FAST = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
 
+# First and last code point of each run of letters that Unicode 16 added; Python's own tables may be older.
+NEW_LETTERS = (
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65), (0x10D6F, 0x10D85),
+    (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7),
+    (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C),
+    (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0),
+)
+# The same for numerals.
+NEW_NUMERALS = (
+    (0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9),
+    (0x1E5F1, 0x1E5FA),
+)
+
+
+@cache
+def stand_ins() -> dict[str, str]:
+    """For each character that ``FAST`` would take for another kind, one of its own kind."""
+    numerals = (c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+    known = dict.fromkeys(numerals, "1") | dict.fromkeys("\x1c\x1d\x1e\x1f", "!")
+    for runs, kind in ((NEW_LETTERS, "a"), (NEW_NUMERALS, "1")):
+        known |= {chr(c): kind for first, last in runs for c in range(first, last + 1)}
+    return known
+
 
 @cache
-def unlike() -> frozenset[str]:
-    """The characters on which ``FAST`` and ``PATTERN`` disagree."""
-    numerals = {c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal()}
-    return frozenset(numerals | set("\x1c\x1d\x1e\x1f"))
+def _unlike() -> tuple[frozenset[str], dict[int, str]]:
+    return frozenset(stand_ins()), str.maketrans(stand_ins())
 
 
 def split(text: str) -> list[str]:
-    """The pieces of ``text`` that are merged on their own."""
-    return (FAST if unlike().isdisjoint(text) else regex.compile(PATTERN)).findall(text)
+    """The pieces of ``text`` that are merged on their own, as ``PATTERN`` cuts them by Unicode 16."""
+    unlike, kinds = _unlike()
+    if unlike.isdisjoint(text):
+        return FAST.findall(text)
+    return [text[slice(*piece.span())] for piece in FAST.finditer(text.translate(kinds))]
 
 
 @cache
