@@ -24,6 +24,7 @@ from headroom.plans import capacity as C
 from headroom.plans import forecast as FC
 from headroom.plans import growth as G
 from headroom.plans import nightly as N
+from headroom.plans import outlook as OL
 from headroom.plans import planning as PL
 from headroom.plans import publish as PB
 from headroom.plans import quality as Q
@@ -207,6 +208,17 @@ def segment_split_plan(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF
     return PL.segment_split_plan(chain.inputs.topology, chain.inputs.table(SEGMENT_LOAD), chain["upgrade_forecast"], as_of)
 
 
+def segment_rebalance_plan(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    chain = _chain(spark, data_dir, as_of)
+    return PL.segment_rebalance_plan(chain.inputs.topology, chain.inputs.table(SEGMENT_LOAD), chain["capacity_snapshot"], as_of)
+
+
+def congestion_risk(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    chain = _chain(spark, data_dir, as_of)
+    history = chain.inputs.table(LOAD_HISTORY)
+    return OL.congestion_risk(chain["domain_baseline"], OL.growth_spans(history, AR.past_upgrade_relief(history)), chain.inputs.sites)
+
+
 def upstream_capacity_snapshot(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     i = _in(spark, data_dir)
     snapshot = UP.upstream_capacity_snapshot(i.table(UPSTREAM_UTIL), i.topology, as_of)
@@ -336,6 +348,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str, base="2024-09-01") ->
     return G.forecast_backtest(i.table(LOAD_HISTORY), i.sites, base)
 
 
+def growth_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _in(spark, data_dir)
+    return OL.growth_model_choice(i.table(LOAD_HISTORY), i.sites)
+
+
 def growth_without_false_peaks(spark: SparkSession, data_dir: str, as_of=P.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Write the usage rows with impossible values to a quarantine table and return hub growth with and without them."""
     i = _in(spark, data_dir)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
 from functools import reduce
 from operator import and_
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,6 +104,14 @@ def forecast_change_drivers(previous: DataFrame, current: DataFrame, month: int
     )
 
 
+def segment_loads(topology: DataFrame, segment_load: DataFrame, as_of=P.DEFAULT_AS_OF) -> DataFrame:
+    """Forward segments of every MAC domain on the snapshot day with their largest measured ``load``, NULL without one."""
+    segment = ["cmts", "mac_domain", "fwd_seg"]
+    segments = snapshot_filter(topology, "received_date", as_of).select(*segment).dropna().distinct()
+    loads = snapshot_filter(segment_load, "received_date", as_of).groupBy(*segment).agg(F.max("ds_throughput_bps_95").alias("load"))
+    return segments.join(loads, segment, "left")
+
+
 def segment_split_plan(topology: DataFrame, segment_load: DataFrame, plan: DataFrame, as_of=P.DEFAULT_AS_OF) -> DataFrame:
     """Per MAC domain with several forward segments: the busiest one, and the month of its first T1 split.
 
@@ -110,10 +120,8 @@ def segment_split_plan(topology: DataFrame, segment_load: DataFrame, plan: DataF
     there is none to name.
     """
     domain = ["cmts", "mac_domain"]
-    segments = snapshot_filter(topology, "received_date", as_of).select(*domain, "fwd_seg").dropna().distinct()
-    loads = snapshot_filter(segment_load, "received_date", as_of).groupBy(*domain, "fwd_seg").agg(F.max("ds_throughput_bps_95").alias("load"))
     busiest = F.min(F.when(F.col("load").isNotNull(), F.struct((-F.col("load")).alias("less"), "fwd_seg", "load"))).alias("top")
-    domains = segments.join(loads, [*domain, "fwd_seg"], "left").groupBy(*domain).agg(
+    domains = segment_loads(topology, segment_load, as_of).groupBy(*domain).agg(
         F.count(F.lit(1)).alias("segments"), F.count("load").alias("measured_segments"), busiest, F.sum("load").alias("total")
     )
     splits = plan.where("t1 = 1").groupBy(F.col("cmts_name").alias("cmts"), F.col("cmts_md_if_index").alias("mac_domain")).agg(F.min("month").alias("first_t1_month"))
@@ -126,3 +134,67 @@ def segment_split_plan(topology: DataFrame, segment_load: DataFrame, plan: DataF
         F.try_divide(F.col("top.load").cast("double"), F.col("total").cast("double")).alias("split_share"),
         "first_t1_month",
     )
+
+
+MOVES = (
+    "cmts string, move int, fwd_seg string, home_md bigint, from_md bigint, to_md bigint, "
+    "from_util_before double, from_util double, to_util double"
+)
+
+
+def relieve_host(segments: pd.DataFrame, limit: float) -> pd.DataFrame:
+    """Moves that relieve the MAC domains of one host, in their order.
+
+    Fractions keep utilisations exact, so that equal ones are seen as equal.
+    Every move lowers the higher of the two utilisations, so moves come to an end.
+    """
+    capacity = {md: Fraction(mbps) * 1_000_000 for md, mbps in zip(segments["mac_domain"].tolist(), segments["capacity"].tolist())}
+    held = {md: {} for md in capacity}
+    for md, segment, load in zip(segments["mac_domain"].tolist(), segments["fwd_seg"], segments["load"].tolist()):
+        held[md][segment, md] = load
+    total = {md: sum(loads.values()) for md, loads in held.items()}
+
+    def best_move(source: int):
+        """The move from ``source`` that leaves the higher utilisation lowest, if any stays below its present one."""
+        now = total[source] / capacity[source]
+        options = []
+        for (segment, home), load in held[source].items():
+            left = (total[source] - load) / capacity[source]
+            for target in capacity.keys() - {source}:
+                filled = (total[target] + load) / capacity[target]
+                if max(left, filled) < now:
+                    options.append((max(left, filled), segment, home, target, now, left, filled))
+        return min(options, default=None)
+
+    moves = []
+    while True:
+        used = {md: total[md] / capacity[md] for md in capacity}
+        crowded = sorted((md for md in used if used[md] > limit), key=lambda md: (-used[md], md))
+        source, move = next(((md, move) for md in crowded if (move := best_move(md))), (None, None))
+        if move is None:
+            break
+        _, segment, home, target, now, left, filled = move
+        load = held[source].pop((segment, home))
+        held[target][segment, home] = load
+        total[source] -= load
+        total[target] += load
+        moves.append((segments["cmts"].iloc[0], len(moves) + 1, segment, home, source, target, float(now), float(left), float(filled)))
+    return pd.DataFrame(moves, columns=[column.split()[0] for column in MOVES.split(", ")])
+
+
+def segment_rebalance_plan(topology: DataFrame, segment_load: DataFrame, snapshot: DataFrame, as_of=P.DEFAULT_AS_OF, limit: float = P.CONGESTION_THRESHOLD) -> DataFrame:
+    """Which forward segments to move to another MAC domain of their host, so that none stays above ``limit`` without need.
+
+    The fullest MAC domain that a move can help gives a segment away, again
+    and again. MAC domains with an unmeasured segment or without capacity take
+    no part. Each move depends on those before it, so a host is worked
+    through in one piece; its ports bound how many segments it has. Hosts
+    without a MAC domain above the limit are left out beforehand.
+    """
+    domain, host = Window.partitionBy("cmts", "mac_domain"), Window.partitionBy("cmts")
+    capacity = snapshot.groupBy(F.col("cmts_host_name").alias("cmts"), F.col("cmts_md_if_index").alias("mac_domain")).agg(F.max("total_ds_capacity_mbps").alias("capacity"))
+    measured = segment_loads(topology, segment_load, as_of).withColumns({"gaps": F.count_if(F.col("load").isNull()).over(domain), "total": F.sum("load").over(domain)})
+    usable = measured.where("gaps = 0").join(capacity.where("capacity > 0"), ["cmts", "mac_domain"])
+    # A hair below the limit, as this division rounds; the exact comparison follows.
+    crowded = usable.withColumn("fullest", F.max(to_mega("total") / F.col("capacity")).over(host)).where(F.col("fullest") > limit * (1 - 1e-9))
+    return crowded.select("cmts", "mac_domain", "fwd_seg", "load", "capacity").groupBy("cmts").applyInPandas(lambda segments: relieve_host(segments, limit), MOVES)

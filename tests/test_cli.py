@@ -8,7 +8,7 @@ from headroom.sources.sinks import current_folder, published, read_table
 
 def test_lists_every_job():
     names = available()
-    assert "upgrade_forecast" in names and "hourly_usage_stream" in names and len(names) == 78
+    assert "upgrade_forecast" in names and "hourly_usage_stream" in names and len(names) == 81
 
 
 def test_runs_a_job(spark, data_root, scratch):
