@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from headroom import __version__
 from headroom import params as P
 from headroom.functions.columns import hourly_bytes_to_mbps, md_label, safe_div, utc_hour
-from headroom.operators.aggregations import daily_peak
+from headroom.operators.aggregations import daily_peak, dealt_out, distinct_values
 from headroom.plans.quality import USAGE_COLUMNS, classify_usage, reason_counts
 from headroom.sources.sinks import append_rows, new_token, read_if_exists, shared_root
 from headroom.sources.tables import SCHEMAS, USAGE, table_path
@@ -46,7 +46,9 @@ def usage_source(spark: SparkSession, path: str, max_files_per_trigger: int | No
 def modem_hours(usage: DataFrame, states=P.KNOWN_STATES) -> DataFrame:
     """Byte sums and rows per hourly group and modem."""
     kept = usage.where(F.col("cmts_host_name").isNotNull() & F.col("state").isin(list(states)))
-    return kept.groupBy(*HOURLY_KEYS[:-1], utc_hour("start_time_utc").alias("hour"), "cm_mac_addr").agg(
+    keys = [*HOURLY_KEYS, "cm_mac_addr"]
+    rows = kept.withColumn("hour", utc_hour("start_time_utc")).select(*keys, "up_bytes", "down_bytes")
+    return dealt_out(rows, *keys).groupBy(*keys).agg(
         F.sum("up_bytes").alias("up_bytes"),
         F.sum("down_bytes").alias("down_bytes"),
         F.count(F.lit(1)).alias("usage_rows"),
@@ -56,15 +58,17 @@ def modem_hours(usage: DataFrame, states=P.KNOWN_STATES) -> DataFrame:
 def newest_attempts(log: DataFrame) -> DataFrame:
     """Rows of the newest attempt of each batch of an appended log."""
     newest = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return log.join(newest, ["batch_id", "attempt"], "left_semi")
+    # One short row for each batch. A shuffle would bring all rows of a batch into one task.
+    return log.join(F.broadcast(newest), ["batch_id", "attempt"], "left_semi")
 
 
 def hourly_view(log: DataFrame) -> DataFrame:
     """Hourly measures from rows per hourly group and modem."""
-    state = log.groupBy(*HOURLY_KEYS).agg(
+    rows = log.select(*HOURLY_KEYS, "cm_mac_addr", "up_bytes", "down_bytes", "usage_rows")
+    state = dealt_out(rows, *HOURLY_KEYS).groupBy(*HOURLY_KEYS).agg(
         F.sum("up_bytes").alias("up_bytes"),
         F.sum("down_bytes").alias("down_bytes"),
-        F.count_distinct("cm_mac_addr").alias("modems"),
+        distinct_values("cm_mac_addr").alias("modems"),
         F.sum("usage_rows").alias("usage_rows"),
     )
     return state.select(

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from headroom.plans import usage as U
+from headroom.streaming import usage_stream as US
 
 USAGE = "cmts_host_name string, cmts_md_if_index long, cm_mac_addr string, state string, event_date_utc date, start_time_utc timestamp, down_bytes long, up_bytes long"
 DAY = dt.date(2026, 3, 10)
@@ -30,3 +31,30 @@ def test_hourly_usage_moves_its_rows_once(spark, plan_of):
     assert plan_of(hourly).count("Exchange") == 1
     found = {r.hour: (r.modems, r.usage_rows, r.up_per_modem is None) for r in hourly.collect()}
     assert found == {1: (2, 4, False), None: (1, 1, False), 2: (0, 1, True)}
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables that are too large to be sent to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def streams(spark, scratch):
+    out = US.UsageStreams(scratch)
+    for batch in range(2):
+        rows = spark.createDataFrame([row("a"), row("b", down=batch)], USAGE)
+        out.write_hourly_batch(rows, batch)
+        out.write_split_batch(rows, batch)
+    # The last batch once more, as after a restart.
+    out.write_hourly_batch(rows, 1)
+    out.write_split_batch(rows, 1)
+    return out
+
+
+def test_hourly_stream_does_not_gather_batches(spark, streams, large_tables, plan_of):
+    hourly = streams.hourly(spark)
+    assert "SortMergeJoin" not in plan_of(hourly)
+    assert [(r.modems, r.usage_rows) for r in hourly.collect()] == [(2, 4)]
