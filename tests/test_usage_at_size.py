@@ -58,3 +58,9 @@ def test_hourly_stream_does_not_gather_batches(spark, streams, large_tables, pla
     hourly = streams.hourly(spark)
     assert "SortMergeJoin" not in plan_of(hourly)
     assert [(r.modems, r.usage_rows) for r in hourly.collect()] == [(2, 4)]
+
+
+def test_daily_stream_does_not_gather_batches(spark, streams, large_tables, plan_of):
+    daily = streams.daily(spark)
+    assert "SortMergeJoin" not in plan_of(daily)
+    assert [r.peak_modems for r in daily.collect()] == [2]
