@@ -64,3 +64,9 @@ def test_daily_stream_does_not_gather_batches(spark, streams, large_tables, plan
     daily = streams.daily(spark)
     assert "SortMergeJoin" not in plan_of(daily)
     assert [r.peak_modems for r in daily.collect()] == [2]
+
+
+def test_validation_stream_does_not_gather_batches(spark, streams, large_tables, plan_of):
+    counts = streams.counts(spark)
+    assert "SortMergeJoin" not in plan_of(counts)
+    assert [tuple(r) for r in counts.collect()] == [("ok", 4, 2)]
