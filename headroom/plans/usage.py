@@ -161,16 +161,17 @@ def daily_state_totals(usage: DataFrame) -> DataFrame:
     )
 
 
-def distinct_modems_approx(usage: DataFrame, as_of=P.DEFAULT_AS_OF, rsd: float = 0.01) -> DataFrame:
+def distinct_modems_approx(usage: DataFrame, as_of=P.DEFAULT_AS_OF, size: int = 14) -> DataFrame:
     """Approximate distinct modems per host, label and state over the trailing week.
 
-    HyperLogLog++ with relative standard deviation ``rsd``: fixed memory per
-    group and fully mergeable partial sketches, so a hot group costs no more
-    than any other.
+    HyperLogLog sketches of up to ``2 ** size`` registers (a relative standard
+    deviation of 0.8% at 14). A sketch of few modems is a short list, and a hot
+    group's never outgrows its registers; partial sketches merge.
     """
     week = trailing_week_filter(usage.select("cmts_host_name", "cmts_md_if_index", "cm_mac_addr", "state", "event_date_utc"), as_of)
     return week.groupBy("cmts_host_name", md_label("cmts_md_if_index").alias("md"), "state").agg(
-        F.approx_count_distinct("cm_mac_addr", rsd).cast("double").alias("approx_modems"),
+        # An empty text would not be counted without its prefix.
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("m"), "cm_mac_addr"), size)).cast("double").alias("approx_modems"),
         F.count(F.lit(1)).alias("usage_rows"),
     )
 

@@ -70,3 +70,10 @@ def test_validation_stream_does_not_gather_batches(spark, streams, large_tables,
     counts = streams.counts(spark)
     assert "SortMergeJoin" not in plan_of(counts)
     assert [tuple(r) for r in counts.collect()] == [("ok", 4, 2)]
+
+
+def test_few_modems_are_counted_one_by_one(spark):
+    rows = [row(f"m{i}") for i in range(999)] + [row(""), row("m1"), row(None)]
+    alone = ("d.metro", *row(None)[1:])
+    counted = U.distinct_modems_approx(spark.createDataFrame([*rows, alone], USAGE)).collect()
+    assert {r.cmts_host_name: (r.approx_modems, r.usage_rows) for r in counted} == {"c.metro": (1000.0, 1002), "d.metro": (0.0, 1)}
