@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from headroom import params as P
 from headroom.functions.columns import host_region, is_known_state, md_label, utc_date
-from headroom.operators.aggregations import reporting_coverage, sort_descending
+from headroom.operators.aggregations import dealt_out, reporting_coverage, sort_descending
 from headroom.sources.sinks import write_version
 
 USAGE_COLUMNS = ["cmts_host_name", "cmts_md_if_index", "cm_mac_addr", "state", "event_date_utc", "start_time_utc", "down_bytes", "up_bytes"]
@@ -78,9 +78,13 @@ def read_quarantined(spark, folder: str) -> DataFrame:
 
 
 def usage_exact_duplicates(usage: DataFrame) -> DataFrame:
-    """Usage rows delivered more than once, identical in every column, with their number of copies."""
+    """Usage rows delivered more than once, identical in every column, with their number of copies.
+
+    Most rows are unique, so they are dealt out before they are counted.
+    """
     return (
-        usage.groupBy(*USAGE_COLUMNS)
+        dealt_out(usage.select(*USAGE_COLUMNS), *USAGE_COLUMNS)
+        .groupBy(*USAGE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from headroom.plans import quality as Q
 from headroom.plans import usage as U
 from headroom.streaming import usage_stream as US
 
@@ -77,3 +78,10 @@ def test_few_modems_are_counted_one_by_one(spark):
     alone = ("d.metro", *row(None)[1:])
     counted = U.distinct_modems_approx(spark.createDataFrame([*rows, alone], USAGE)).collect()
     assert {r.cmts_host_name: (r.approx_modems, r.usage_rows) for r in counted} == {"c.metro": (1000.0, 1002), "d.metro": (0.0, 1)}
+
+
+def test_duplicates_are_counted_after_rows_are_dealt_out(spark, plan_of):
+    twice = Q.usage_exact_duplicates(spark.createDataFrame([row("a"), row("a"), row("b"), row(None), row(None)], USAGE))
+    plan = plan_of(twice)
+    assert 0 <= plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert {(r.cm_mac_addr, r.copies) for r in twice.collect()} == {("a", 2), (None, 2)}
