@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.llm.byte_bpe import default_ranks, encode
+from headroom.llm.byte_bpe import default_ranks, encode_by_folds
 from headroom.llm.credentials import redact_secrets
 from headroom.llm.decontamination import drop_contaminated
 from headroom.llm.language import drop_unidentified
@@ -41,7 +41,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def with_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of every text."""
-    return encode(docs, default_ranks())
+    return encode_by_folds(docs, default_ranks())
 
 
 STAGES = [

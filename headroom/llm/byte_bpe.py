@@ -3,9 +3,10 @@
 A text is cut into pieces by the vocabulary's split pattern, and each piece's
 bytes are merged pairwise, lowest rank first. Spark merges the common distinct
 pieces once: a higher-order function folds ranked merges over a piece's bytes,
-looking pairs up in a literal rank map. The resulting dictionary has a bounded
-number of entries and is broadcast; tasks look pieces up in it and merge only
-those that it lacks. Decoding joins the byte strings of the ids.
+looking pairs up in a literal map. The resulting dictionary has a bounded
+number of entries and is broadcast; tasks look pieces up in it. Those that it
+lacks are merged in the tasks, or by the same fold where their text is.
+Decoding joins the byte strings of the ids.
 
 Byte strings travel through Spark's string functions as text with one
 character (U+0000 to U+00FF) per byte.
@@ -18,7 +19,8 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -26,14 +28,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from headroom.llm.columns import bound
+from headroom.llm.columns import bound, spare_name
 from headroom.llm.tables import read
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLOTS = 1 << 14
 TEXTS = 200  # texts whose ids are handed back at once
-LONGEST = 64  # characters of a remembered piece
+LONGEST = 64  # characters of a remembered piece, and bytes of a folded one
 MEMORY = 120_000  # pieces that a Python worker remembers, some 30 MB
 
 # The split pattern in the standard library's faster terms. They mean the same but for the characters in ``stand_ins``.
@@ -83,45 +86,57 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def rank_map(ranks: dict[bytes, int]) -> Column:
-    """The ranks as one literal: an array of small maps, so that a lookup scans a few entries."""
-    slots: list[dict[str, int]] = [{} for _ in range(SLOTS)]
+def _character(token: int) -> str:
+    """The character that stands for a token id while pieces are merged; surrogates are left out."""
+    return chr(token + 0x100 if token < 0xD700 else token + 0x900)
+
+
+def pair_map(ranks: dict[bytes, int]) -> Column:
+    """The merged token of each pair of tokens as one literal: an array of small maps, so that a lookup scans a few entries."""
+    slots: list[dict[str, str]] = [{} for _ in range(SLOTS)]
     for token, rank in ranks.items():
-        text = token.decode("latin-1")
-        slots[xxhash.xxh64_intdigest(text.encode(), 42) % SLOTS][text] = rank
-    return F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
+        for cut in range(1, len(token)):
+            if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None:
+                pair = _character(left) + _character(right)
+                slots[xxhash.xxh64_intdigest(pair.encode(), 42) % SLOTS][pair] = _character(rank)
+    return F.from_json(F.lit(json.dumps(slots)), "array<map<string,string>>")
 
 
-def merged_ids(piece: Column, ranks: dict[bytes, int]) -> Column:
-    """Token ids of a piece of text, by folding the lowest-ranked merge over its bytes."""
-
-    def fold(table: Column) -> Column:
-        def rank(token: Column) -> Column:
-            return F.try_element_at(F.get(table, F.pmod(F.xxhash64(token), F.lit(SLOTS)).cast("int")), token)
-
-        def with_ranks(parts: Column) -> Column:
-            pairs = F.zip_with(
-                F.slice(parts, 1, F.size(parts) - 1), F.slice(parts, 2, F.size(parts)), lambda a, b: rank(F.concat(a, b))
-            )
-            return bound(pairs, lambda r: F.struct(parts.alias("parts"), r.alias("ranks"), F.array_min(r).alias("lowest")))
-
-        def merge(state: Column, _: Column) -> Column:
-            parts, at = state["parts"], F.array_position(state["ranks"], state["lowest"]).cast("int")
-            joined = bound(
-                at,
-                lambda i: F.concat(
-                    F.slice(parts, 1, i - 1),
-                    F.array(F.concat(F.get(parts, i - 1), F.get(parts, i))),
-                    F.slice(parts, i + 2, F.size(parts)),
-                ),
-            )
-            return F.when(state["lowest"].isNull(), state).otherwise(bound(joined, with_ranks))
+def merging(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
+    """A function from a piece of text to its token ids, by folding the lowest-ranked merge over its bytes.
 
+    On its way a piece is a string with one character per token. Characters
+    are in the order of the ranks, so the least merged pair is the next merge.
+    """
+    table = pair_map(ranks)
+    every_byte = "".join(map(chr, range(256))), "".join(_character(ranks[bytes([b])]) for b in range(256))
+
+    def merged_pair(tokens: Column, at: Column) -> Column:
+        pair = F.substring(tokens, at, F.lit(2))
+        return F.try_element_at(F.get(table, F.pmod(F.xxhash64(pair), F.lit(SLOTS)).cast("int")), pair)
+
+    def merge(tokens: Column, _: Column) -> Column:
+        pairs = F.transform(F.sequence(F.lit(1), F.length(tokens)), lambda at: merged_pair(tokens, at))
+        return bound(
+            pairs,
+            lambda p: F.coalesce(F.overlay(tokens, F.array_min(p), F.array_position(p, F.array_min(p)).cast("int"), F.lit(2)), tokens),
+        )
+
+    def token_id(character: Column) -> Column:
+        code = F.ascii(character)
+        return F.when(code < 0xD800, code - 0x100).otherwise(code - 0x900)
+
+    def ids(piece: Column) -> Column:
+        tokens = F.translate(F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"), *every_byte)
         steps = F.sequence(F.lit(1), F.greatest(F.octet_length(piece), F.lit(1)))
-        return F.aggregate(steps, bound(chars, with_ranks), merge, lambda state: F.transform(state["parts"], rank))
+        return F.aggregate(steps, tokens, merge, lambda merged: F.transform(F.split(merged, ""), token_id))
+
+    return ids
+
 
-    chars = F.split(F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"), "")
-    return bound(rank_map(ranks), fold)
+def merged_ids(piece: Column, ranks: dict[bytes, int]) -> Column:
+    """Token ids of a piece of text, merged by Spark."""
+    return merging(ranks)(piece)
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -180,6 +195,35 @@ def common_pieces(docs: DataFrame, ranks: dict[bytes, int], most: int, sample: i
     return {row.piece: row.ids for row in top.select("piece", merged_ids(F.col("piece"), ranks).alias("ids")).collect()}
 
 
+def looked_up(text: str, known: Pieces) -> tuple[bytes, list[str]]:
+    """Packed ids of a text, and its pieces that are still to be merged; -1, -2 and so on stand for these."""
+    pieces, rare = split(text), {}
+    packed = list(map(known.get, pieces))
+    for place, ids in enumerate(packed):
+        if ids is None:
+            piece = pieces[place]
+            raw = piece.encode()
+            if len(raw) > LONGEST or raw in known.ranks:
+                packed[place] = known[piece]
+            else:
+                packed[place] = (~rare.setdefault(piece, len(rare))).to_bytes(4, sys.byteorder, signed=True)
+    return b"".join(packed), list(rare)
+
+
+def filled_in(ids: pa.ListArray, merged: pa.ListArray) -> pa.ListArray:
+    """``ids`` with the token ids of each text's ``merged`` pieces in place of -1, -2 and so on."""
+    codes, ends = ids.flatten().to_numpy(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
+    first, pieces = merged.offsets.to_numpy() - merged.offsets[0].as_py(), merged.flatten()
+    starts, sizes = pieces.offsets.to_numpy()[:-1] - pieces.offsets[0].as_py(), np.diff(pieces.offsets.to_numpy())
+    places = np.flatnonzero(codes < 0)
+    which = first[np.searchsorted(ends, places, "right") - 1] + ~codes[places]
+    counts = np.ones(len(codes), np.int64)
+    counts[places] = sizes = sizes[which]
+    out = np.repeat(codes, counts)
+    out[out < 0] = pieces.flatten().to_numpy()[np.repeat(starts[which] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts))[ends], pa.int32()), out)
+
+
 def encode(docs: DataFrame, ranks_path: str, dictionary: int = 20_000) -> DataFrame:
     """``docs`` with the token ids of the whole ``text`` in a new column ``ids`` (array of int).
 
@@ -202,6 +246,39 @@ def encode(docs: DataFrame, ranks_path: str, dictionary: int = 20_000) -> DataFr
     return docs.withColumn("ids", ids("text"))
 
 
+def encode_by_folds(docs: DataFrame, ranks_path: str, dictionary: int = 60_000) -> DataFrame:
+    """As ``encode``, but Spark's fold merges the uncommon pieces too, each once for a text.
+
+    Python tasks only split texts and look pieces up. This takes more CPU time.
+    A fold's time grows with the cube of a piece's length, so pieces of over
+    ``LONGEST`` bytes are merged in the tasks.
+    """
+    ranks = load_ranks(ranks_path)
+    known = docs.sparkSession.sparkContext.broadcast(Pieces(ranks, common_pieces(docs, ranks, dictionary, sample=5000)))
+
+    @F.arrow_udf("struct<ids:array<int>,rare:array<string>>")
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS):
+                packed, rare = zip(*(looked_up(text.as_py() or "", known.value) for text in batch.slice(start, TEXTS)))
+                ends = np.cumsum([0, *map(len, packed)]) // 4
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(packed), np.int32))
+                yield pa.StructArray.from_arrays([ids, pa.array(rare, pa.list_(pa.string()))], ["ids", "rare"])
+
+    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS):
+                *others, ids, merged = batch.slice(start, TEXTS).columns
+                yield pa.RecordBatch.from_arrays([*others, filled_in(ids, merged)], names)
+
+    others = docs.drop("ids")
+    names, found = [*others.columns, "ids"], spare_name(docs, "_found")
+    rows = others.withColumn(found, look_up("text")).select(
+        *others.columns, F.col(found)["ids"].alias("ids"), F.transform(F.col(found)["rare"], merging(ranks)).alias(found)
+    )
+    return rows.mapInArrow(fill_in, StructType([*others.schema, StructField("ids", ArrayType(IntegerType()))]))
+
+
 def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes that the token ids stand for; NULL for NULL."""
     ranks = load_ranks(ranks_path)
