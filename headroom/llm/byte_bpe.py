@@ -28,13 +28,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from headroom.llm.columns import bound, spare_name
 from headroom.llm.tables import read
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLOTS = 1 << 14
+NO_TOKEN = "\U0010FFFF"  # comes after the character of any token
 TEXTS = 200  # texts whose ids are handed back at once
 LONGEST = 64  # characters of a remembered piece, and bytes of a folded one
 MEMORY = 120_000  # pieces that a Python worker remembers, some 30 MB
@@ -91,15 +91,26 @@ def _character(token: int) -> str:
     return chr(token + 0x100 if token < 0xD700 else token + 0x900)
 
 
-def pair_map(ranks: dict[bytes, int]) -> Column:
-    """The merged token of each pair of tokens as one literal: an array of small maps, so that a lookup scans a few entries."""
-    slots: list[dict[str, str]] = [{} for _ in range(SLOTS)]
+def pair_slots(ranks: dict[bytes, int]) -> Column:
+    """The merged token of each pair of tokens as one literal: an array of short strings, so that a lookup scans a few pairs.
+
+    A string has four characters to a pair and the token that it gives, as
+    ``found_in`` reads them. A map would hold two strings for each pair, in the
+    driver and in every task.
+    """
+    slots = ["\1\1\1\1" + NO_TOKEN] * SLOTS
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
             if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None:
                 pair = _character(left) + _character(right)
-                slots[xxhash.xxh64_intdigest(pair.encode(), 42) % SLOTS][pair] = _character(rank)
-    return F.from_json(F.lit(json.dumps(slots)), "array<map<string,string>>")
+                slots[xxhash.xxh64_intdigest(pair.encode(), 42) % SLOTS] += f"\1{pair}\2{_character(rank)}"
+    return F.split(F.lit("\3".join(slots)), "\3")
+
+
+def found_in(slot: Column, pair: Column) -> Column:
+    """The token that ``pair`` gives; ``NO_TOKEN``, which the slot begins with, for none."""
+    place = F.call_function("instr", slot, F.concat(F.lit("\1"), pair, F.lit("\2")))
+    return F.substring(slot, F.greatest(place, F.lit(1)) + 4, F.lit(1))
 
 
 def merging(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
@@ -108,18 +119,20 @@ def merging(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     On its way a piece is a string with one character per token. Characters
     are in the order of the ranks, so the least merged pair is the next merge.
     """
-    table = pair_map(ranks)
+    table = pair_slots(ranks)
     every_byte = "".join(map(chr, range(256))), "".join(_character(ranks[bytes([b])]) for b in range(256))
 
     def merged_pair(tokens: Column, at: Column) -> Column:
         pair = F.substring(tokens, at, F.lit(2))
-        return F.try_element_at(F.get(table, F.pmod(F.xxhash64(pair), F.lit(SLOTS)).cast("int")), pair)
+        return found_in(F.get(table, F.pmod(F.xxhash64(pair), F.lit(SLOTS)).cast("int")), pair)
 
     def merge(tokens: Column, _: Column) -> Column:
         pairs = F.transform(F.sequence(F.lit(1), F.length(tokens)), lambda at: merged_pair(tokens, at))
         return bound(
             pairs,
-            lambda p: F.coalesce(F.overlay(tokens, F.array_min(p), F.array_position(p, F.array_min(p)).cast("int"), F.lit(2)), tokens),
+            lambda p: F.when(
+                F.array_min(p) < NO_TOKEN, F.overlay(tokens, F.array_min(p), F.array_position(p, F.array_min(p)).cast("int"), F.lit(2))
+            ).otherwise(tokens),
         )
 
     def token_id(character: Column) -> Column:
@@ -210,18 +223,12 @@ def looked_up(text: str, known: Pieces) -> tuple[bytes, list[str]]:
     return b"".join(packed), list(rare)
 
 
-def filled_in(ids: pa.ListArray, merged: pa.ListArray) -> pa.ListArray:
-    """``ids`` with the token ids of each text's ``merged`` pieces in place of -1, -2 and so on."""
-    codes, ends = ids.flatten().to_numpy(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
-    first, pieces = merged.offsets.to_numpy() - merged.offsets[0].as_py(), merged.flatten()
-    starts, sizes = pieces.offsets.to_numpy()[:-1] - pieces.offsets[0].as_py(), np.diff(pieces.offsets.to_numpy())
-    places = np.flatnonzero(codes < 0)
-    which = first[np.searchsorted(ends, places, "right") - 1] + ~codes[places]
-    counts = np.ones(len(codes), np.int64)
-    counts[places] = sizes = sizes[which]
-    out = np.repeat(codes, counts)
-    out[out < 0] = pieces.flatten().to_numpy()[np.repeat(starts[which] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts))[ends], pa.int32()), out)
+def in_runs(ids: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """The ids of each text, cut into runs so that every negative one is a run of its own."""
+    alone = np.flatnonzero(ids < 0)
+    cuts = np.unique(np.concatenate([ends, alone, alone + 1]))
+    runs = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), ids)
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(cuts, ends), pa.int32()), runs)
 
 
 def encode(docs: DataFrame, ranks_path: str, dictionary: int = 20_000) -> DataFrame:
@@ -250,33 +257,30 @@ def encode_by_folds(docs: DataFrame, ranks_path: str, dictionary: int = 60_000)
     """As ``encode``, but Spark's fold merges the uncommon pieces too, each once for a text.
 
     Python tasks only split texts and look pieces up. This takes more CPU time.
+    Spark puts the merged pieces in their places, so a task needs one Python
+    worker: a second one would keep its memory for the steps that follow.
     A fold's time grows with the cube of a piece's length, so pieces of over
     ``LONGEST`` bytes are merged in the tasks.
     """
     ranks = load_ranks(ranks_path)
     known = docs.sparkSession.sparkContext.broadcast(Pieces(ranks, common_pieces(docs, ranks, dictionary, sample=5000)))
 
-    @F.arrow_udf("struct<ids:array<int>,rare:array<string>>")
+    @F.arrow_udf("struct<runs:array<array<int>>,rare:array<string>>")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), TEXTS):
                 packed, rare = zip(*(looked_up(text.as_py() or "", known.value) for text in batch.slice(start, TEXTS)))
                 ends = np.cumsum([0, *map(len, packed)]) // 4
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(packed), np.int32))
-                yield pa.StructArray.from_arrays([ids, pa.array(rare, pa.list_(pa.string()))], ["ids", "rare"])
+                runs = in_runs(np.frombuffer(b"".join(packed), np.int32), ends)
+                yield pa.StructArray.from_arrays([runs, pa.array(rare, pa.list_(pa.string()))], ["runs", "rare"])
 
-    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), TEXTS):
-                *others, ids, merged = batch.slice(start, TEXTS).columns
-                yield pa.RecordBatch.from_arrays([*others, filled_in(ids, merged)], names)
+    def filled_in(runs: Column, merged: Column) -> Column:
+        return F.flatten(F.transform(runs, lambda run: F.when(run[0] < 0, F.get(merged, -1 - run[0])).otherwise(run)))
 
-    others = docs.drop("ids")
-    names, found = [*others.columns, "ids"], spare_name(docs, "_found")
-    rows = others.withColumn(found, look_up("text")).select(
-        *others.columns, F.col(found)["ids"].alias("ids"), F.transform(F.col(found)["rare"], merging(ranks)).alias(found)
-    )
-    return rows.mapInArrow(fill_in, StructType([*others.schema, StructField("ids", ArrayType(IntegerType()))]))
+    found = spare_name(docs, "_found")
+    rows = docs.drop("ids").withColumn(found, look_up("text"))
+    merged = F.transform(F.col(found)["rare"], merging(ranks))
+    return rows.withColumn("ids", bound(merged, lambda m: filled_in(F.col(found)["runs"], m))).drop(found)
 
 
 def decode(ids: Column, ranks_path: str) -> Column:

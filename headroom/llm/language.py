@@ -10,10 +10,12 @@ has the largest cosine with it.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ DIMENSIONS = 1024
 NGRAM = 3
 ROWS = 256  # texts bundled together
 GAPS = re.compile(r"[\W\d_]+")
-GRAMS = 8192  # n-grams whose vectors are held at once, some 40 MB
+LETTERS = 1 << 18  # letters whose n-grams are counted at once, some 20 MB
+GRAMS = 2048  # n-grams whose vectors are held at once, some 10 MB
 CONFIDENT = 0.2  # cosine that no text without a prototype reaches: noise is about 0.03
 
 
@@ -64,12 +67,24 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     """One bundled vector per text over its lower-cased letters and word gaps; all zero without letters."""
     words = [letters(t) for t in texts]
     joined = "".join(f"\0 {w} " if w else "\0" for w in words)
-    points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    bundled = np.zeros((len(texts), DIMENSIONS), np.float32)
+    begun = 0  # texts that begin before the letters at hand
+    for start in range(0, len(joined), LETTERS):
+        # The last n-grams reach into the letters that follow.
+        points = np.frombuffer(joined[start : start + LETTERS + NGRAM - 1].encode("utf-32-le"), "<u4")
+        first = max(0, begun - 1)
+        owner = np.cumsum(points == 0) + (begun - 1 - first)
+        begun += np.count_nonzero(points[:LETTERS] == 0)
+        add_ngrams(bundled[first : first + owner[-1] + 1], points, owner)
+    return bundled
+
+
+def add_ngrams(bundled: np.ndarray, points: np.ndarray, owner: np.ndarray) -> None:
+    """Add the vectors of the n-grams in ``points`` to the rows of ``bundled`` that ``owner`` names; code point 0 parts texts."""
     seen = np.zeros(0x110000, bool)
-    seen[points] = True
-    alphabet = np.flatnonzero(seen)  # code point 0, which parts the texts, comes first
+    seen[points] = seen[0] = True
+    alphabet = np.flatnonzero(seen)  # code point 0 comes first
     signs = (np.cumsum(seen) - 1)[points]
-    owner = np.cumsum(signs == 0) - 1
     starts = max(0, len(signs) - NGRAM + 1)
     code, whole = owner[:starts].copy(), np.ones(starts, bool)
     for place in range(NGRAM):
@@ -80,15 +95,13 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     order = np.argsort(gram, kind="stable")
     owner, times = owner[order], times[order]
     gram, column = np.unique(gram[order], return_inverse=True)
-    bundled = np.zeros((len(texts), DIMENSIONS), np.float32)
     for first in range(0, len(gram), GRAMS):
         some = gram[first : first + GRAMS]
         held = slice(*np.searchsorted(column, (first, first + GRAMS)))
-        counts = np.zeros((len(texts), len(some)), np.float32)
+        counts = np.zeros((len(bundled), len(some)), np.float32)
         counts[owner[held], column[held] - first] = times[held]
         places = [some // len(alphabet) ** (NGRAM - 1 - place) % len(alphabet) for place in range(NGRAM)]
         bundled += counts @ ngram_vectors(alphabet[np.stack(places, axis=1)]).astype(np.float32)
-    return bundled
 
 
 def language_prototypes(docs: DataFrame, per_language: int = 2000) -> dict[str, np.ndarray]:
@@ -130,17 +143,19 @@ def identify(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     names = list(prototypes)
     profile = np.stack(list(prototypes.values())).astype(np.float32) if names else None
 
-    @F.pandas_udf("lang_pred string, score double")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        langs, scores = [], []
-        for start in range(0, len(texts), ROWS):
-            vectors = text_vectors(texts.iloc[start : start + ROWS].tolist())
-            length = np.linalg.norm(vectors, axis=1)
-            cosines = vectors @ profile.T / np.maximum(length, 1e-9)[:, None] if names else np.zeros((len(vectors), 1))
-            best = cosines.argmax(axis=1)
-            langs += [names[b] if names and n else UNKNOWN for b, n in zip(best, length)]
-            scores += np.clip(np.where(length > 0, cosines.max(axis=1), 0), 0, 1).tolist()
-        return pd.DataFrame({"lang_pred": langs, "score": scores})
+    def of_some(texts: list[str | None]) -> pa.StructArray:
+        vectors = text_vectors(texts)
+        length = np.linalg.norm(vectors, axis=1)
+        cosines = vectors @ profile.T / np.maximum(length, 1e-9)[:, None] if names else np.zeros((len(vectors), 1))
+        langs = [names[b] if names and n else UNKNOWN for b, n in zip(cosines.argmax(axis=1), length)]
+        scores = np.clip(np.where(length > 0, cosines.max(axis=1), 0), 0, 1)
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+
+    @F.arrow_udf("lang_pred string, score double")
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                yield of_some(batch.slice(start, ROWS).to_pylist())
 
     return of(text)
 
